@@ -221,9 +221,19 @@ def dense_key(
     tagged = df.withColumn(_BUCKET, bucket.cast("int")).repartition(_BUCKET)
     within = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     numbered = tagged.withColumn(_RN, F.row_number().over(within))
-    sizes = tagged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
+    # The unused hash of every column keeps the count branch's input
+    # identical to the numbering branch's (no column is pruned), so Spark
+    # reuses the one bucket exchange for both instead of computing ``df``
+    # a second time.
+    every = F.max(F.xxhash64(*[F.col(c) for c in tagged.columns])).alias("_key_all")
+    sizes = tagged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_COUNT), every)
     running = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_BUCKET, F.coalesce(F.sum(_COUNT).over(running), F.lit(0)).alias(_OFFSET))
+    # ``_key_all * 0`` is always 0 (the hash is never NULL); it keeps the
+    # hash, and so every column, referenced.
+    offsets = sizes.select(
+        _BUCKET,
+        (F.coalesce(F.sum(_COUNT).over(running), F.lit(0)) + F.col("_key_all") * F.lit(0)).alias(_OFFSET),
+    )
     return numbered.join(F.broadcast(offsets), _BUCKET).select(
         *[F.col(c) for c in columns], (F.col(_OFFSET) + F.col(_RN)).cast("bigint").alias(name)
     )

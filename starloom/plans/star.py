@@ -40,7 +40,7 @@ FACT_ORDERS_COLUMNS = [f.name for f in WAREHOUSE_SCHEMAS["fact_orders"].fields]
 FACT_PAYMENTS_COLUMNS = [f.name for f in WAREHOUSE_SCHEMAS["fact_payments"].fields]
 
 
-def _keyed_dimension(clean: DataFrame, columns: list[str], natural: str, order_key: str) -> DataFrame:
+def _keyed_dimension(clean: DataFrame, columns: list[str], natural: str) -> DataFrame:
     key = columns[0]
     attrs = [c for c in columns[1:] if c != natural]
     survivors = dedup_by_key(clean, [natural], attrs)
@@ -50,7 +50,7 @@ def _keyed_dimension(clean: DataFrame, columns: list[str], natural: str, order_k
 
 def build_dim_customer(customers: DataFrame) -> DataFrame:
     """One keyed row per customerNumber of the cleaned customers."""
-    return _keyed_dimension(customers, DIM_CUSTOMER_COLUMNS, "customerNumber", "customer_key")
+    return _keyed_dimension(customers, DIM_CUSTOMER_COLUMNS, "customerNumber")
 
 
 def enrich_products(products: DataFrame, product_lines: DataFrame) -> DataFrame:
@@ -61,19 +61,19 @@ def enrich_products(products: DataFrame, product_lines: DataFrame) -> DataFrame:
 
 def build_dim_product(products: DataFrame, product_lines: DataFrame) -> DataFrame:
     """One keyed row per productCode, keyed in code-point order."""
-    return _keyed_dimension(enrich_products(products, product_lines), DIM_PRODUCT_COLUMNS, "productCode", "product_key")
+    return _keyed_dimension(enrich_products(products, product_lines), DIM_PRODUCT_COLUMNS, "productCode")
 
 
 def build_dim_office(offices: DataFrame) -> DataFrame:
     """One keyed row per officeCode, keyed in text order ('10' < '2')."""
-    return _keyed_dimension(offices, DIM_OFFICE_COLUMNS, "officeCode", "office_key")
+    return _keyed_dimension(offices, DIM_OFFICE_COLUMNS, "officeCode")
 
 
 def build_dim_employee(employees: DataFrame, dim_office: DataFrame) -> DataFrame:
     """One keyed row per employeeNumber with the key of its office (NULL
     when the raw officeCode names no office)."""
     with_office = enrich(employees, dim_office, "officeCode", ["office_key"])
-    return _keyed_dimension(with_office, DIM_EMPLOYEE_COLUMNS, "employeeNumber", "employee_key")
+    return _keyed_dimension(with_office, DIM_EMPLOYEE_COLUMNS, "employeeNumber")
 
 
 def build_dim_date(orders: DataFrame) -> DataFrame:
@@ -169,6 +169,7 @@ class Star:
     dim_date: DataFrame
     fact_orders: DataFrame
     fact_payments: DataFrame
+    fact_rows: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -198,7 +199,10 @@ def build_star(clean: dict[str, DataFrame], loaded_at: dt.datetime = DEFAULT_LOA
         clean["order_headers"], clean["order_details"], dim_customer, dim_product, dim_employee, dim_date, loaded_at
     )
     fact_payments = build_fact_payments(clean["payments"], dim_customer, loaded_at)
-    return Star(clean, dim_customer, dim_product, dim_office, dim_employee, dim_date, fact_orders, fact_payments)
+    rows = fact_order_rows(
+        clean["order_headers"], clean["order_details"], dim_customer, dim_product, dim_employee, dim_date
+    )
+    return Star(clean, dim_customer, dim_product, dim_office, dim_employee, dim_date, fact_orders, fact_payments, rows)
 
 
 def model_star(spark: SparkSession, raw_root: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> Star:
