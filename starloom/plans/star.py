@@ -15,7 +15,7 @@ Keys hold only within one build: a new natural key shifts later keys.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,30 +146,70 @@ def build_fact_orders(
     return keyed.withColumn("etl_load_timestamp", F.lit(loaded_at).cast("timestamp")).select(*FACT_ORDERS_COLUMNS)
 
 
+def payment_rows(payments: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    return lookup_key(payments, dim_customer, "customerNumber", "customer_key").select(
+        "customer_key", "checkNumber", "payment_date", "amount"
+    )
+
+
 def build_fact_payments(
     payments: DataFrame, dim_customer: DataFrame, loaded_at: dt.datetime = DEFAULT_LOADED_AT
 ) -> DataFrame:
     """One row per cleaned payment of a known customer, with a dense key."""
-    rows = lookup_key(payments, dim_customer, "customerNumber", "customer_key").select(
-        "customer_key", "checkNumber", "payment_date", "amount"
-    )
+    rows = payment_rows(payments, dim_customer)
     keyed = dense_key(rows, "payment_key", ["customer_key", "checkNumber", "payment_date", "amount"])
     return keyed.withColumn("etl_load_timestamp", F.lit(loaded_at).cast("timestamp")).select(*FACT_PAYMENTS_COLUMNS)
 
 
-@dataclass
 class Star:
-    """Lazy cleaned tables, dimensions and facts of one build."""
-
-    clean: dict[str, DataFrame]
-    dim_customer: DataFrame
-    dim_product: DataFrame
-    dim_office: DataFrame
-    dim_employee: DataFrame
-    dim_date: DataFrame
-    fact_orders: DataFrame
-    fact_payments: DataFrame
-    fact_rows: DataFrame | None = None
+    """Cleaned tables, dimensions and facts of one build, all lazy.
+
+    Dimensions are built when the star is made (their keys need a small
+    sampling pass); the facts are built on first use, so a report that
+    needs only fact rows never pays for numbering them.
+    """
+
+    def __init__(self, clean: dict[str, DataFrame], loaded_at: dt.datetime = DEFAULT_LOADED_AT):
+        self.clean = clean
+        self.loaded_at = loaded_at
+        self.dim_customer = build_dim_customer(clean["customers"])
+        self.dim_product = build_dim_product(clean["products"], clean["product_lines"])
+        self.dim_office = build_dim_office(clean["offices"])
+        self.dim_employee = build_dim_employee(clean["employees"], self.dim_office)
+        self.dim_date = build_dim_date(clean["order_headers"])
+
+    @cached_property
+    def fact_rows(self) -> DataFrame:
+        """Order-line fact rows with dimension keys, without the fact key."""
+        return fact_order_rows(
+            self.clean["order_headers"],
+            self.clean["order_details"],
+            self.dim_customer,
+            self.dim_product,
+            self.dim_employee,
+            self.dim_date,
+        )
+
+    @cached_property
+    def fact_orders(self) -> DataFrame:
+        return build_fact_orders(
+            self.clean["order_headers"],
+            self.clean["order_details"],
+            self.dim_customer,
+            self.dim_product,
+            self.dim_employee,
+            self.dim_date,
+            self.loaded_at,
+        )
+
+    @cached_property
+    def fact_payments_rows(self) -> DataFrame:
+        """Payment fact rows with the customer key, without the payment key."""
+        return payment_rows(self.clean["payments"], self.dim_customer)
+
+    @cached_property
+    def fact_payments(self) -> DataFrame:
+        return build_fact_payments(self.clean["payments"], self.dim_customer, self.loaded_at)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -190,19 +230,7 @@ def read_clean(spark: SparkSession, raw_root: str, layout: str = RAW_FILE) -> di
 
 def build_star(clean: dict[str, DataFrame], loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> Star:
     """Model the star from cleaned tables, without writing anything."""
-    dim_customer = build_dim_customer(clean["customers"])
-    dim_product = build_dim_product(clean["products"], clean["product_lines"])
-    dim_office = build_dim_office(clean["offices"])
-    dim_employee = build_dim_employee(clean["employees"], dim_office)
-    dim_date = build_dim_date(clean["order_headers"])
-    fact_orders = build_fact_orders(
-        clean["order_headers"], clean["order_details"], dim_customer, dim_product, dim_employee, dim_date, loaded_at
-    )
-    fact_payments = build_fact_payments(clean["payments"], dim_customer, loaded_at)
-    rows = fact_order_rows(
-        clean["order_headers"], clean["order_details"], dim_customer, dim_product, dim_employee, dim_date
-    )
-    return Star(clean, dim_customer, dim_product, dim_office, dim_employee, dim_date, fact_orders, fact_payments, rows)
+    return Star(clean, loaded_at)
 
 
 def model_star(spark: SparkSession, raw_root: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> Star:

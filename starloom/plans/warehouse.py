@@ -25,6 +25,7 @@ runs; once it finishes, all seven come from it.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
@@ -68,17 +69,28 @@ def table_path(warehouse_root: str, table: str) -> str:
     return f"{warehouse_root.rstrip('/')}/{table}"
 
 
-def _write_observed(df: DataFrame, path: str, table: str, overwrite: str) -> int:
+# Target rows per data file of a partitioned table.
+ROWS_PER_FILE = 4_000_000
+
+
+def _write_observed(df: DataFrame, path: str, table: str, overwrite: str, files_per_partition: int = 1) -> int:
     obs = Observation(f"{table}_rows")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     by = PARTITION_COLUMNS.get(table)
     if by:
-        write_partitioned(observed, path, by, overwrite=overwrite)
+        spread = [c for c in df.columns if c not in by][:2]
+        write_partitioned(observed, path, by, overwrite, files_per_partition, spread)
     else:
         write_table(observed, path)
     return int(obs.get["rows"])
 
 
+def files_per_date(lines: int, dates: int, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Files per order-date folder so that files hold about
+    ``rows_per_file`` rows."""
+    return max(1, math.ceil(lines / max(1, dates) / rows_per_file))
+
+
 def read_warehouse(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
     """All seven tables read back with their declared schemas."""
     return {t: read_table(spark, table_path(warehouse_root, t), s) for t, s in WAREHOUSE_SCHEMAS.items()}
@@ -90,9 +102,11 @@ def write_warehouse(
     warehouse_root: str,
     loaded_at: dt.datetime = DEFAULT_LOADED_AT,
     overwrite: str = "static",
+    expected_lines: int | None = None,
 ) -> dict[str, int]:
     """Build and write the seven tables, dimensions first; return the
-    row count of each table as written."""
+    row count of each table as written.  ``expected_lines`` (the cleaned
+    line count, if known) sizes the number of files per order date."""
     modelled: dict[str, int] = {}
 
     def write_dim(name: str, df: DataFrame) -> DataFrame:
@@ -109,8 +123,9 @@ def write_warehouse(
     fact_orders = build_fact_orders(
         clean["order_headers"], clean["order_details"], dim_customer, dim_product, dim_employee, dim_date, loaded_at
     )
+    spread = files_per_date(expected_lines, modelled["dim_date"]) if expected_lines else 1
     modelled["fact_orders"] = _write_observed(
-        fact_orders, table_path(warehouse_root, "fact_orders"), "fact_orders", overwrite
+        fact_orders, table_path(warehouse_root, "fact_orders"), "fact_orders", overwrite, spread
     )
     fact_payments = build_fact_payments(clean["payments"], dim_customer, loaded_at)
     modelled["fact_payments"] = _write_observed(
@@ -149,7 +164,8 @@ def run_warehouse_build(
                 enrich_products(clean["products"], clean["product_lines"]) if t == "products" else clean[t]
             )
         rows = audit_stages({"raw": raw, "cleaned": stage_tables})
-        modelled = write_warehouse(spark, clean, warehouse_root, loaded_at, overwrite)
+        lines = next(n for stage, t, n in rows if stage == "cleaned" and t == "order_details")
+        modelled = write_warehouse(spark, clean, warehouse_root, loaded_at, overwrite, lines)
         rows += [("modelled", t, modelled[t]) for t in WAREHOUSE_SCHEMAS]
         written = audit_stages({"written": read_warehouse(spark, warehouse_root)})
         rows += written

@@ -52,19 +52,27 @@ def write_partitioned(
     path: str,
     by: Sequence[str],
     overwrite: str = "dynamic",
+    files_per_partition: int = 1,
+    spread_by: Sequence[str] = (),
 ) -> None:
     """Write with one folder per value of ``by``.
 
     ``overwrite="dynamic"`` replaces only the partitions present in
     ``df`` (an empty ``df`` removes nothing); ``"static"`` replaces the
-    whole table.  Rows are rebalanced on the partition columns first, so
-    each folder gets few files while adaptive execution still splits a
-    very large partition across tasks.
+    whole table.  Rows are hash-partitioned on ``by`` over the session's
+    shuffle width, so folders are written in parallel; a folder whose data
+    is large is spread over ``files_per_partition`` files by a hash of
+    ``spread_by``, so no single task writes all of one folder.
     """
     by = list(by)
-    balanced = df.hint("rebalance", *by)
+    spark = df.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in by]
+    if files_per_partition > 1 and spread_by:
+        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(files_per_partition)))
     (
-        balanced.write.mode("overwrite")
+        df.repartition(width, *keys)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", overwrite)
         .option("compression", "snappy")
         .partitionBy(*by)
