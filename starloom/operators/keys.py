@@ -101,11 +101,13 @@ def plan_buckets(
     oversample: int = 16,
     max_hot_split: int = 64,
     seed: int = 17,
+    parallel_from_rows: int = 100_000,
 ) -> tuple[Column, int]:
     """Bucket expression for ``dense_key`` and the number of buckets.
 
     The expression is monotone (never decreasing) in the lexicographic
-    ascending NULLS FIRST order of ``order_by``.
+    ascending NULLS FIRST order of ``order_by``.  Inputs of at least
+    ``parallel_from_rows`` rows get at least one bucket per core.
     """
     source = sample_from if sample_from is not None else df
     prefix: list[str] = []
@@ -116,7 +118,11 @@ def plan_buckets(
     if not prefix:
         return F.lit(0), 1
     rows = source.select(*prefix).count()
-    parts = max(1, min(max_buckets, math.ceil(rows / max(1, rows_per_bucket))))
+    parts = math.ceil(rows / max(1, rows_per_bucket))
+    if rows >= parallel_from_rows:
+        # at least one bucket per core, so mid-sized inputs use the cluster
+        parts = max(parts, df.sparkSession.sparkContext.defaultParallelism)
+    parts = max(1, min(max_buckets, parts))
     if parts == 1:
         return F.lit(0), 1
     fraction = min(1.0, oversample * parts / rows)
@@ -209,7 +215,7 @@ def dense_key(
     columns to make ties identical rows.
     """
     order_by = list(order_by)
-    bucket, _ = plan_buckets(
+    bucket, buckets = plan_buckets(
         df,
         order_by,
         sample_from=sample_from,
@@ -218,8 +224,13 @@ def dense_key(
         seed=seed,
     )
     columns = df.columns
+    ordering = [F.col(c).asc_nulls_first() for c in order_by]
+    if buckets == 1:
+        # small input (below ``rows_per_bucket`` and the parallel threshold):
+        # one ordered window is the cheapest plan
+        return df.select(*columns, F.row_number().over(Window.orderBy(*ordering)).cast("bigint").alias(name))
     tagged = df.withColumn(_BUCKET, bucket.cast("int")).repartition(_BUCKET)
-    within = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
+    within = Window.partitionBy(_BUCKET).orderBy(*ordering)
     numbered = tagged.withColumn(_RN, F.row_number().over(within))
     # The unused hash of every column keeps the count branch's input
     # identical to the numbering branch's (no column is pruned), so Spark

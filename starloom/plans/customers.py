@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.keys import dense_key
 from starloom.plans.star import model_star
+from starloom.sources.storage import materialize, shared_root
 
 
 def order_summary(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -75,6 +76,7 @@ def rfm_scores(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores 1..5 by rank among the
     customers with orders (ties by customerNumber).  Ranks come from
     ``dense_key``, so no step sorts all customers in one task."""
+    shared_root(fact.sparkSession)
     as_of = fact.agg(F.max("order_date")).first()[0]
     per_customer = fact.groupBy("customer_key").agg(
         F.max("order_date").alias("_last"),
@@ -87,10 +89,11 @@ def rfm_scores(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
         "frequency",
         "monetary",
     )
+    # one row per customer, materialised once for the three rankings
+    rows = materialize(rows.withColumn("_neg_recency", -F.col("recency_days")), "rfm")
     n = rows.count()
-    rows = rows.withColumn("_neg_recency", -F.col("recency_days"))
-    rows = dense_key(rows, "_ri", ["_neg_recency", "customerNumber"])
-    rows = dense_key(rows, "_fi", ["frequency", "customerNumber"])
+    rows = materialize(dense_key(rows, "_ri", ["_neg_recency", "customerNumber"]), "rfm")
+    rows = materialize(dense_key(rows, "_fi", ["frequency", "customerNumber"]), "rfm")
     rows = dense_key(rows, "_mi", ["monetary", "customerNumber"])
 
     def score(c: str) -> F.Column:

@@ -28,6 +28,7 @@ from starloom.operators.survivors import dedup_by_key, distinct_values
 from starloom.plans.cleaning import clean_table
 from starloom.sources.parquet import RAW_FILE, read_raw
 from starloom.sources.schemas import RAW_TABLES, WAREHOUSE_SCHEMAS
+from starloom.sources.storage import materialize
 
 # The load time used when a caller gives none (keeps runs repeatable).
 DEFAULT_LOADED_AT = dt.datetime(2025, 2, 1, 0, 0, 0)
@@ -132,17 +133,18 @@ def build_fact_orders(
     dim_employee: DataFrame,
     dim_date: DataFrame,
     loaded_at: dt.datetime = DEFAULT_LOADED_AT,
+    line_sample: DataFrame | None = None,
 ) -> DataFrame:
     """One row per cleaned order line joined to its header, with a dense
-    fact key ordered by order, line, then every other column."""
+    fact key ordered by order, line, then every other column.
+
+    ``line_sample`` (order and line numbers of the raw lines, say) is where
+    the key's bucket boundaries are sampled; it defaults to ``details``.
+    """
     rows = fact_order_rows(orders, details, dim_customer, dim_product, dim_employee, dim_date)
     order = [c for c in rows.columns]
-    keyed = dense_key(
-        rows,
-        "fact_order_key",
-        order,
-        sample_from=details.select("orderNumber", "orderLineNumber"),
-    )
+    sample = line_sample if line_sample is not None else details.select("orderNumber", "orderLineNumber")
+    keyed = dense_key(rows, "fact_order_key", order, sample_from=sample)
     return keyed.withColumn("etl_load_timestamp", F.lit(loaded_at).cast("timestamp")).select(*FACT_ORDERS_COLUMNS)
 
 
@@ -169,14 +171,23 @@ class Star:
     needs only fact rows never pays for numbering them.
     """
 
-    def __init__(self, clean: dict[str, DataFrame], loaded_at: dt.datetime = DEFAULT_LOADED_AT):
+    def __init__(
+        self,
+        clean: dict[str, DataFrame],
+        loaded_at: dt.datetime = DEFAULT_LOADED_AT,
+        line_sample: DataFrame | None = None,
+    ):
         self.clean = clean
         self.loaded_at = loaded_at
-        self.dim_customer = build_dim_customer(clean["customers"])
-        self.dim_product = build_dim_product(clean["products"], clean["product_lines"])
-        self.dim_office = build_dim_office(clean["offices"])
-        self.dim_employee = build_dim_employee(clean["employees"], self.dim_office)
-        self.dim_date = build_dim_date(clean["order_headers"])
+        self.line_sample = line_sample
+        # Each dimension is written once to the shared checkpoint folder:
+        # facts and reports reuse it without recomputing its keys, and a
+        # lost executor re-reads it instead of renumbering.
+        self.dim_customer = materialize(build_dim_customer(clean["customers"]), "dim_customer")
+        self.dim_product = materialize(build_dim_product(clean["products"], clean["product_lines"]), "dim_product")
+        self.dim_office = materialize(build_dim_office(clean["offices"]), "dim_office")
+        self.dim_employee = materialize(build_dim_employee(clean["employees"], self.dim_office), "dim_employee")
+        self.dim_date = materialize(build_dim_date(clean["order_headers"]), "dim_date")
 
     @cached_property
     def fact_rows(self) -> DataFrame:
@@ -200,6 +211,7 @@ class Star:
             self.dim_employee,
             self.dim_date,
             self.loaded_at,
+            self.line_sample,
         )
 
     @cached_property
@@ -228,13 +240,23 @@ def read_clean(spark: SparkSession, raw_root: str, layout: str = RAW_FILE) -> di
     return {t: clean_table(read_raw(spark, raw_root, t, layout), t) for t in RAW_TABLES}
 
 
-def build_star(clean: dict[str, DataFrame], loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> Star:
-    """Model the star from cleaned tables, without writing anything."""
-    return Star(clean, loaded_at)
+def build_star(
+    clean: dict[str, DataFrame], loaded_at: dt.datetime = DEFAULT_LOADED_AT, line_sample: DataFrame | None = None
+) -> Star:
+    """Model the star from cleaned tables; only dimensions are materialised."""
+    return Star(clean, loaded_at, line_sample)
+
+
+def raw_line_sample(spark: SparkSession, raw_root: str, layout: str = RAW_FILE) -> DataFrame:
+    """Order and line numbers of the raw lines: a two-column scan that
+    stands in for the cleaned lines when sampling fact key boundaries."""
+    return read_raw(spark, raw_root, "order_details", layout).select(
+        F.col("ordernumber").alias("orderNumber"), F.col("orderlinenumber").alias("orderLineNumber")
+    )
 
 
 def model_star(spark: SparkSession, raw_root: str, loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> Star:
-    return build_star(read_clean(spark, raw_root), loaded_at)
+    return build_star(read_clean(spark, raw_root), loaded_at, raw_line_sample(spark, raw_root))
 
 
 def dim_customer(spark: SparkSession, raw_root: str) -> DataFrame:

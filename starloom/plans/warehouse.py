@@ -103,6 +103,7 @@ def write_warehouse(
     loaded_at: dt.datetime = DEFAULT_LOADED_AT,
     overwrite: str = "static",
     expected_lines: int | None = None,
+    line_sample: DataFrame | None = None,
 ) -> dict[str, int]:
     """Build and write the seven tables, dimensions first; return the
     row count of each table as written.  ``expected_lines`` (the cleaned
@@ -121,7 +122,8 @@ def write_warehouse(
     dim_date = write_dim("dim_date", build_dim_date(clean["order_headers"]))
 
     fact_orders = build_fact_orders(
-        clean["order_headers"], clean["order_details"], dim_customer, dim_product, dim_employee, dim_date, loaded_at
+        clean["order_headers"], clean["order_details"], dim_customer, dim_product, dim_employee, dim_date, loaded_at,
+        line_sample,
     )
     spread = files_per_date(expected_lines, modelled["dim_date"]) if expected_lines else 1
     modelled["fact_orders"] = _write_observed(
@@ -165,7 +167,10 @@ def run_warehouse_build(
             )
         rows = audit_stages({"raw": raw, "cleaned": stage_tables})
         lines = next(n for stage, t, n in rows if stage == "cleaned" and t == "order_details")
-        modelled = write_warehouse(spark, clean, warehouse_root, loaded_at, overwrite, lines)
+        sample = raw["order_details"].select(
+            F.col("ordernumber").alias("orderNumber"), F.col("orderlinenumber").alias("orderLineNumber")
+        )
+        modelled = write_warehouse(spark, clean, warehouse_root, loaded_at, overwrite, lines, sample)
         rows += [("modelled", t, modelled[t]) for t in WAREHOUSE_SCHEMAS]
         written = audit_stages({"written": read_warehouse(spark, warehouse_root)})
         rows += written

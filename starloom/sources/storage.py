@@ -31,3 +31,13 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared root (not created)."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under the shared root and read it back:
+    one pass (an eager ``checkpoint`` computes its input twice), and the
+    result is a plain scan with no lineage behind it."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -78,7 +78,7 @@ def test_one_shuffle_feeds_numbering_and_counts(spark):
     df = spark.range(0, 20000).select((F.col("id") % 1000).alias("a"), F.col("id").alias("b"))
     keyed = dense_key(df, "k", ["a", "b"], rows_per_bucket=1000)
     keyed.collect()
-    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    plan = keyed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     # the count branch reads the numbering branch's exchange
     assert "ReusedExchange" in plan
     # the only single-partition exchange is over per-bucket counts
