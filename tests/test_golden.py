@@ -20,6 +20,7 @@ from starloom.sources.schemas import RAW_SCHEMAS
 
 D = dt.date.fromisoformat
 
+# Every row below is made up for the test.
 RAW = {
     "customers": [
         {"customernumber": 20, "customername": "  acme ", "city": "lyon", "salesrepemployeenumber": 7.0},
