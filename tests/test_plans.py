@@ -36,3 +36,9 @@ def test_raw_scan_reads_only_needed_columns(spark, sf01):
 
     plan = raw_line_sample(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<ordernumber:bigint,orderlinenumber:bigint>" in plan
+
+
+def test_top_products_limit_rows_per_line_before_the_shuffle(spark, sf01):
+    plan = _final_plan(revenue.top_products_by_line(spark, sf01))
+    # a partial and a final group limit: each task keeps only its top rows per line
+    assert plan.count("WindowGroupLimit") == 2
