@@ -50,8 +50,8 @@ def segments_of(band: int, percent: int, sets: int) -> tuple[int, int]:
     for double in range((differ + 1) // 2 + 1):
         count = differ + 1 - double
         each = BAND**band / count
-        chance = sets * np.exp(-each)
-        cost = (count - double) * (1 + chance) + double * (1 + each) * (1 + chance * (1 + each))
+        empty = np.exp(-each)  # of two sets both must be empty here to meet by chance
+        cost = (count - double) * (1 + sets * empty**2) + double * (1 + each) * (1 + sets * ((1 + each) * empty) ** 2)
         best = min(best, (cost, count, double))
     return best[1:]
 
