@@ -213,15 +213,24 @@ def training_sample(docs: DataFrame, labels: DataFrame, each: int = 1500, most_c
 
 
 def score_texts(docs: DataFrame, net: Network) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every row, from its whole text;
-    null and empty texts get the score of a window without words."""
+    """``docs`` with ``score`` (0 to 1), from each row's whole ``text``; null
+    and empty texts get the score of a window without words."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words(batch.column("text"), lower=True):
-                ids = batch.column("doc_id").slice(part.first, len(part.offsets) - 1)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(net.scores(part), pa.float64())], ["doc_id", "score"])
+            scores = [net.scores(part) for part in words(batch.column("text"), lower=True)]
+            column = pa.array(np.concatenate(scores) if scores else [], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "score"])
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(score, "doc_id bigint, score double")
+    docs = docs.drop("score")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    return docs.mapInArrow(score, f"{fields}, score double")
+
+
+def without_toxic_texts(docs: DataFrame, labelled: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """``docs`` that score below ``threshold`` by a network trained on the
+    ``labels`` of ``labelled`` documents."""
+    net = train(*training_sample(labelled, labels))
+    return score_texts(docs, net).where(F.col("score") < threshold).select(docs.columns)
 
 
 def held_out(buckets: int, bucket: int):
@@ -233,7 +242,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3)
     """Train on the labelled documents outside the held-out quarter and score
     all: ``doc_id, held_out, score, predicted``."""
     net = train(*training_sample(docs.where(~held_out(4, 2)), labels))
-    scored = score_texts(docs, net)
+    scored = score_texts(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), net)
     return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
