@@ -2,8 +2,8 @@
 
 Both helpers loop on the driver over whole DataFrames (one join and one
 aggregate per round, never per row) and cut lineage every round with a
-reliable ``checkpoint`` in the session's shared checkpoint folder, so the
-plan stays small and a lost executor recomputes one round at most.
+table or checkpoint in the session's shared checkpoint folder, so the plan
+stays small and a lost executor recomputes one round at most.
 """
 
 from __future__ import annotations
@@ -11,27 +11,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.storage import shared_root
+from starloom.sources.storage import materialize, shared_root
 
 
-def group_components(members: DataFrame, node: str, group: str, max_rounds: int = 100) -> DataFrame:
+def group_components(members: DataFrame, node: str, group: str) -> DataFrame:
     """Connected components of nodes that share a group.
 
     ``members`` has one row per (node, group) membership; two nodes are
     linked when they share any group, transitively.  Returns
     ``(node, component)`` for every node, ``component`` being the
-    smallest node of its component.  Each round propagates the smallest
-    label through groups; a group is never expanded into all its pairs.
+    smallest node of its component.  Each round passes the smallest label
+    through groups, and then each node takes the label of its label, which
+    halves the length of chains; rounds end when no label changes.  A group
+    is never expanded into all its pairs.
     """
     shared_root(members.sparkSession)
-    pairs = members.select(F.col(node).alias("_n"), F.col(group).alias("_g")).distinct().checkpoint()
-    labels = pairs.groupBy("_n").agg(F.min("_n").alias("_l")).checkpoint()
-    for _ in range(max_rounds):
+    pairs = members.select(F.col(node).alias("_n"), F.col(group).alias("_g")).distinct()
+    pairs = materialize(pairs, "memberships")
+    labels = pairs.select("_n", F.col("_n").alias("_l")).distinct()
+    while True:
         via_group = pairs.join(labels, "_n").groupBy("_g").agg(F.min("_l").alias("_gl"))
         proposed = pairs.join(via_group, "_g").groupBy("_n").agg(F.min("_gl").alias("_p"))
-        nxt = labels.join(proposed, "_n", "left").select(
-            "_n", F.least(F.col("_l"), F.coalesce(F.col("_p"), F.col("_l"))).alias("_l"), (F.col("_p") < F.col("_l")).alias("_changed")
-        ).checkpoint()
+        lower = labels.join(proposed, "_n", "left").select("_n", F.col("_l").alias("_old"), F.least("_l", "_p").alias("_l"))
+        of_label = lower.select(F.col("_n").alias("_l"), F.col("_l").alias("_next"))
+        nxt = materialize(
+            lower.join(of_label, "_l", "left").select(
+                "_n", F.least("_l", "_next").alias("_l"), (F.least("_l", "_next") < F.col("_old")).alias("_changed")
+            ),
+            "labels",
+        )
         changed = nxt.where(F.col("_changed")).limit(1).count()
         labels = nxt.select("_n", "_l")
         if changed == 0:
@@ -39,7 +47,7 @@ def group_components(members: DataFrame, node: str, group: str, max_rounds: int
     return labels.select(F.col("_n").alias(node), F.col("_l").alias("component"))
 
 
-def walk_up(parents: DataFrame, node: str, parent: str, max_depth: int = 10_000) -> DataFrame:
+def walk_up(parents: DataFrame, node: str, parent: str) -> DataFrame:
     """Every (node, ancestor, depth) reached by following ``parent`` links.
 
     ``parents`` has one row per node with a non-NULL parent.  The walk
@@ -57,7 +65,7 @@ def walk_up(parents: DataFrame, node: str, parent: str, max_depth: int = 10_000)
     ).checkpoint()
     steps = [frontier.select("_start", "_at", "_depth")]
     depth = 1
-    while depth < max_depth:
+    while True:
         nxt = (
             frontier.join(links, F.col("_at") == F.col("_n"))
             .select(

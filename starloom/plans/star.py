@@ -166,9 +166,8 @@ def build_fact_payments(
 class Star:
     """Cleaned tables, dimensions and facts of one build, all lazy.
 
-    Dimensions are built when the star is made (their keys need a small
-    sampling pass); the facts are built on first use, so a report that
-    needs only fact rows never pays for numbering them.
+    Each is built on first use, so a report that needs one dimension, or only
+    fact rows, never pays for the others or for numbering facts.
     """
 
     def __init__(
@@ -180,14 +179,30 @@ class Star:
         self.clean = clean
         self.loaded_at = loaded_at
         self.line_sample = line_sample
-        # Each dimension is written once to the shared checkpoint folder:
-        # facts and reports reuse it without recomputing its keys, and a
-        # lost executor re-reads it instead of renumbering.
-        self.dim_customer = materialize(build_dim_customer(clean["customers"]), "dim_customer")
-        self.dim_product = materialize(build_dim_product(clean["products"], clean["product_lines"]), "dim_product")
-        self.dim_office = materialize(build_dim_office(clean["offices"]), "dim_office")
-        self.dim_employee = materialize(build_dim_employee(clean["employees"], self.dim_office), "dim_employee")
-        self.dim_date = materialize(build_dim_date(clean["order_headers"]), "dim_date")
+
+    # Each dimension is written once to the shared checkpoint folder: facts
+    # and reports reuse it without recomputing its keys, and a lost executor
+    # re-reads it instead of renumbering.
+
+    @cached_property
+    def dim_customer(self) -> DataFrame:
+        return materialize(build_dim_customer(self.clean["customers"]), "dim_customer")
+
+    @cached_property
+    def dim_product(self) -> DataFrame:
+        return materialize(build_dim_product(self.clean["products"], self.clean["product_lines"]), "dim_product")
+
+    @cached_property
+    def dim_office(self) -> DataFrame:
+        return materialize(build_dim_office(self.clean["offices"]), "dim_office")
+
+    @cached_property
+    def dim_employee(self) -> DataFrame:
+        return materialize(build_dim_employee(self.clean["employees"], self.dim_office), "dim_employee")
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return materialize(build_dim_date(self.clean["order_headers"]), "dim_date")
 
     @cached_property
     def fact_rows(self) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Jobs that cut lineage or write tables without an explicit destination use
 a fresh folder under the cluster's shared checkpoint folder, read from the
-session (``spark.checkpoint.dir``).  Only when the session names none is a
-new local folder created and set as the checkpoint folder, as a
-single-machine convenience.
+session (``spark.checkpoint.dir``).  When the session names none, a session
+on one machine gets a new local folder; on a cluster that is an error, since
+its machines do not see each other's folders.
 """
 
 from __future__ import annotations
@@ -15,6 +15,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def is_single_machine(master: str) -> bool:
+    """Whether a Spark master runs everything in one process."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set if missing."""
     sc = spark.sparkContext
@@ -23,6 +28,8 @@ def shared_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not is_single_machine(sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="starloom-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

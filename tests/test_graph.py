@@ -56,3 +56,9 @@ def test_walk_up_with_cycle_and_unknown_manager(spark):
     df = spark.createDataFrame(rows, "node bigint, parent bigint")
     got = {tuple(r) for r in walk_up(df, "node", "parent").collect()}
     assert got == _brute_walk(parents)
+
+
+def test_long_chain_is_one_component(spark):
+    links = [(i + d, i) for i in range(300) for d in (0, 1)]
+    got = group_components(spark.createDataFrame(links, "node long, grp long"), "node", "grp").collect()
+    assert len(got) == 301 and {r["component"] for r in got} == {0}
