@@ -92,7 +92,7 @@ def mix(
     docs: DataFrame,
     targets: dict[str, dict[str, float]] | None = None,
     topics: int = 8,
-    power: float = 0.9,
+    power: float = 0.97,
     least_share: float = 0.005,
     sample: int = 2000,
     seed: int = 0,
