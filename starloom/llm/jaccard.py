@@ -31,6 +31,7 @@ from starloom.sources.storage import materialize
 
 SKETCH_BITS = 512
 BAND = 1.25
+COMMON = 0.01  # share of texts assumed to hold a common shingle
 
 
 def band_of(size: int) -> int:
@@ -40,35 +41,57 @@ def band_of(size: int) -> int:
 
 
 @lru_cache(maxsize=4096)
-def segments_of(band: int, percent: int, sets: int) -> tuple[int, int]:
-    """Segments of a band's scheme, and how many of them list one-deletion
-    neighbours.  The cost is the number of keys plus the chance matches of
-    segments that are empty, with ``sets`` sets in a band."""
+def segments_of(band: int, percent: int, sets: int) -> tuple[int, int, int]:
+    """A band's scheme: how many segments it has, how many of them list
+    one-deletion neighbours, and how many shingles similar sets differ by at
+    most.
+
+    Of the schemes that nearly every set of the band can use without its
+    empty segments, it is the cheapest: keys, plus chance matches of
+    segments that hold nothing but a common shingle, with ``sets`` sets in
+    a band."""
     largest = int(np.ceil(BAND ** (band + 1)))
     differ = largest * (100 - percent) // percent
-    best = (np.inf, 0, 0)
-    for double in range((differ + 1) // 2 + 1):
-        count = differ + 1 - double
-        each = BAND**band / count
-        empty = np.exp(-each)  # of two sets both must be empty here to meet by chance
-        cost = (count - double) * (1 + sets * empty**2) + double * (1 + each) * (1 + sets * ((1 + each) * empty) ** 2)
-        best = min(best, (cost, count, double))
-    return best[1:]
+    margin = np.sqrt(2 * np.log(sets + 100))
+    best = (np.inf, differ // 2 + 1, min(differ, differ // 2 + 1))  # for small sets
+    for share in np.linspace(0, 1, 9):
+        count = int(np.ceil((differ + 1) / (1 + share)))
+        while count <= 2 * differ + 2:
+            double = int(np.ceil(share * count))
+            each = BAND**band / count
+            none, one = np.exp(-each), each * np.exp(-each)
+            weight = (count - double) * (1 - none) + double * (2 - 2 * none - one)
+            spread = (count - double) * none * (1 - none) + double * (4 - 4 * none - 3 * one - (2 - 2 * none - one) ** 2)
+            if weight - margin * np.sqrt(max(0, spread)) > differ:
+                met = COMMON * sets
+                plain = 1 - none + one * met * none
+                near = 1 - none + each + one * (1 + each) * met * (none + one)
+                best = min(best, ((count - double) * plain + double * near, count, double))
+                break
+            count += 1 + count // 50
+    return best[1], best[2], differ
 
 
 def keys_of(shingles: np.ndarray, percent: int, sets: int) -> np.ndarray:
-    """Keys of a set of shingle codes; similar sets share one at least."""
+    """Keys of a set of shingle codes; similar sets share one at least.
+
+    A segment weighs the differences it takes to hide it: one, or two where
+    one-deletion neighbours of two or more shingles are listed.  A set whose
+    segments weigh more than similar sets differ by needs no empty ones; any
+    other set lists these as well."""
     size = len(shingles)
     bands = {band_of(size), band_of(max(1, -(-size * percent // 100)))}
     found = []
     for band in bands:
-        count, double = segments_of(band, percent, sets)
-        segment = (shingles >> np.uint64(20)) % np.uint64(count)
+        count, double, differ = segments_of(band, percent, sets)
+        segment = ((shingles >> np.uint64(20)) % np.uint64(count)).astype(np.int64)
+        held = np.bincount(segment, minlength=count)
         sums = np.zeros(count, np.uint64)
         np.add.at(sums, segment, shingles)
         salt = mixed(np.arange(count, dtype=np.uint64) + np.uint64(band << 32))
-        found.append(mixed(sums ^ salt))
-        near = segment < double
+        least = 1 if np.minimum(held, 1 + (np.arange(count) < double)).sum() > differ else 0
+        found.append(mixed(sums ^ salt)[held >= least])
+        near = (segment < double) & (held[segment] > least)
         found.append(mixed((sums[segment[near]] - shingles[near]) ^ salt[segment[near]]))
     return np.unique(np.concatenate(found))
 
@@ -117,6 +140,20 @@ def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     return pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _maybe_similar(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those that their sketches prove dissimilar."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in ("sketch_a", "sketch_b"))
+            apart = np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
+            may = (100 + percent) * apart <= (100 - percent) * batch.column("n").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(may))
+
+    side = lambda c: facts.select(F.col("doc").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
+    both = pairs.join(side("b"), "b").join(side("a"), "a")
+    return both.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "sketch_a", "sketch_b").mapInArrow(compare, "a bigint, b bigint")
+
+
 def _across(rows: DataFrame, percent: int, at_once: int = 1024) -> DataFrame:
     """Pairs of different components that share a key and may be similar, by
     ``key, doc, component, n, sketch``."""
@@ -155,15 +192,17 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     firsts = materialize(firsts, "distinct-sets")
     alone = firsts.select(F.col("first").alias("doc_id"))
     unique = described.join(alone, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    keyed = unique.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc"))
+    facts = unique.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "sketch")
+    keyed = unique.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc")).repartition("key")  # one shuffle for both uses
     shared = keyed.groupBy("key").agg(F.min("doc").alias("hub"), F.count("*").alias("times")).where("times > 1").drop("times")
     met = materialize(keyed.join(shared, "key"), "shared-keys")
-    links = materialize(_similar(met.where("doc != hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct(), docs, size, percent), "links")
+    pairs = met.where("doc != hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
+    pairs = materialize(_maybe_similar(pairs, facts, percent), "pairs")
+    links = materialize(_similar(pairs, docs, size, percent), "links")
     found = components(links)
 
     placed = met.join(found.withColumnRenamed("node", "doc"), "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
-    facts = unique.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "sketch")
     left = _across(placed.join(open_keys, "key", "left_semi").join(facts, "doc"), percent)
     more = _similar(left, docs, size, percent)
     found = components(links.union(more))
