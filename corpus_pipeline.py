@@ -22,9 +22,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share nine tenths of their five-word runs, directly
+    """Of documents that share four fifths of their five-word runs, directly
     or through others, the one with the smallest id stays."""
-    groups = jaccard.similar_documents(docs, size=5, percent=90)
+    groups = jaccard.similar_documents(docs, size=5, percent=80)
     return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
