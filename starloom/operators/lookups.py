@@ -1,9 +1,8 @@
 """Joins of the star schema: enrichment, key lookups, denormalisation.
 
-All joins are single-column equi-joins; NULL keys never match.  A side is
-broadcast only after its row count has been checked against a bound;
-otherwise Spark's planner (and adaptive execution, which also splits
-skewed sort-merge partitions) picks the strategy.
+All joins are single-column equi-joins; NULL keys never match.  Spark picks
+the join strategy from the sizes of stored tables, and adaptive execution
+corrects it at run time and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -13,34 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(small)`` if it has at most ``max_rows`` rows, else ``small``.
-
-    The count is one action over ``small``; use it for sides that are
-    cheap to count (dimensions, reference tables).
-    """
-    if max_rows <= 0:
-        return small
-    over = small.limit(max_rows + 1).count() > max_rows
-    return small if over else F.broadcast(small)
-
 
 def enrich(
     df: DataFrame,
     other: DataFrame,
     on: str | tuple[str, str],
     columns: Sequence[str],
-    *,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left join adding ``columns`` of ``other``; rows without a match get
     NULLs, and several matches give several rows."""
     left_on, right_on = (on, on) if isinstance(on, str) else on
     right = other.select(F.col(right_on).alias("_enrich_key"), *columns)
-    right = bounded_broadcast(right, max_broadcast_rows)
     joined = df.join(right, F.col(left_on) == F.col("_enrich_key"), "left")
     return joined.drop("_enrich_key")
 
@@ -53,14 +35,12 @@ def lookup_key(
     *,
     required: bool = True,
     carry: Sequence[str] = (),
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Add a dimension's surrogate ``key`` (and ``carry`` columns) by its
     natural key.  ``required`` drops rows with no match (inner join);
     otherwise they keep a NULL key (left join)."""
     left_on, right_on = (on, on) if isinstance(on, str) else on
     right = dimension.select(F.col(right_on).alias("_lookup_key"), key, *carry)
-    right = bounded_broadcast(right, max_broadcast_rows)
     how = "inner" if required else "left"
     return df.join(right, F.col(left_on) == F.col("_lookup_key"), how).drop("_lookup_key")
 

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.lookups import bounded_broadcast
 from starloom.plans.star import model_star
 
 
 def distinct_customers_by_month(fact: DataFrame, dim_date: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per month; at
     ``rsd=0.01`` a 5% error is five standard errors away."""
-    rows = fact.join(bounded_broadcast(dim_date.select("date_key", "year", "month")), "date_key")
+    rows = fact.join(dim_date.select("date_key", "year", "month"), "date_key")
     return rows.groupBy("year", "month").agg(
         F.approx_count_distinct("customer_key", rsd).cast("double").alias("approx_customers")
     )
@@ -66,7 +65,7 @@ def sample_lines(fact_orders: DataFrame, dim_product: DataFrame, rate: float = S
     scale = 1 << 30
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("fact_order_key")), F.lit(scale))
     kept = fact_orders.where(u < F.lit(int(rate * scale)))
-    rows = kept.join(bounded_broadcast(dim_product.select("product_key", "product_line")), "product_key")
+    rows = kept.join(dim_product.select("product_key", "product_line"), "product_key")
     return rows.select("fact_order_key", "orderNumber", "product_key", "sales_amount", "product_line")
 
 

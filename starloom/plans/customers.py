@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import dense_key
@@ -141,3 +141,43 @@ def customer_cohort_retention(spark: SparkSession, raw_root: str) -> DataFrame:
     star = model_star(spark, raw_root)
     return cohort_retention(star.fact_rows)
 
+
+def settle_orders(fact_orders: DataFrame, fact_payments: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """What remains unpaid of each order once its customer's payments have
+    settled the customer's orders, oldest first.
+
+    Running totals are taken per customer over days, then within a day, so
+    no task holds all orders of a large customer.
+    """
+    orders = fact_orders.groupBy("customer_key", "orderNumber").agg(
+        F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("order_total"),
+        F.min("order_date").alias("order_date"),
+        F.max("order_date").alias("_last"),
+    )
+    orders = materialize(orders.withColumn("_due", F.greatest("order_total", F.lit(0.0))), "order-totals")
+    latest = orders.agg(F.max("_last")).first()[0]
+    days = orders.groupBy("customer_key", "order_date").agg(F.sum("_due").alias("_day"))
+    earlier = Window.partitionBy("customer_key").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("customer_key", "order_date", F.coalesce(F.sum("_day").over(earlier), F.lit(0.0)).alias("_before"))
+    same_day = Window.partitionBy("customer_key", "order_date").orderBy("orderNumber").rowsBetween(Window.unboundedPreceding, 0)
+    money = fact_payments.groupBy("customer_key").agg(F.greatest(F.sum("amount"), F.lit(0.0)).alias("_money"))
+    rows = (
+        orders.withColumn("_through", F.sum("_due").over(same_day))
+        .join(days, ["customer_key", "order_date"])
+        .join(money, "customer_key", "left")
+        .join(dim_customer.select("customer_key", "customerNumber"), "customer_key")
+    )
+    open_amount = F.col("_before") + F.col("_through") - F.coalesce("_money", F.lit(0.0))
+    return rows.select(
+        "customerNumber",
+        "orderNumber",
+        "order_date",
+        "order_total",
+        F.round(F.least("_due", F.greatest(open_amount, F.lit(0.0))), 2).alias("unpaid"),
+        F.date_diff(F.lit(latest).cast("date"), "order_date").alias("age_days"),
+    ).where("unpaid >= 0.01")
+
+
+def unpaid_orders(spark: SparkSession, raw_root: str) -> DataFrame:
+    star = model_star(spark, raw_root)
+    return settle_orders(star.fact_rows, star.fact_payments_rows, star.dim_customer)

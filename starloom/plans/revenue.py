@@ -5,8 +5,7 @@ an in-memory build or from the written warehouse) plus a function of
 ``(spark, raw_root)`` that builds the star from raw tables first.
 
 Facts are aggregated before they meet a dimension wherever the grouping
-allows it, so the join sees one row per key instead of one per line, and
-dimensions are broadcast only after their size is checked.
+allows it, so the join sees one row per key instead of one per line.
 """
 
 from __future__ import annotations
@@ -14,17 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.lookups import bounded_broadcast
 from starloom.plans.star import model_star
 
 
 def _attach(fact: DataFrame, dim: DataFrame, key: str, columns: list[str], how: str = "inner") -> DataFrame:
-    right = bounded_broadcast(dim.select(key, *columns))
-    return fact.join(right, key, how)
-
-
-def _revenue(col: str = "sales_amount") -> F.Column:
-    return F.sum(col)
+    return fact.join(dim.select(key, *columns), key, how)
 
 
 # ---------------------------------------------------------------- line x quarter
@@ -93,11 +86,11 @@ def sales_rep_revenue_by_year(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def _with_office(fact: DataFrame, dim_employee: DataFrame, dim_office: DataFrame) -> DataFrame:
     offices = dim_employee.select("employee_key", "office_key").join(
-        bounded_broadcast(dim_office.select("office_key", "officeCode", "territory_clean", "country_clean")),
+        dim_office.select("office_key", "officeCode", "territory_clean", "country_clean"),
         "office_key",
         "left",
     )
-    return fact.join(bounded_broadcast(offices), "employee_key", "left")
+    return fact.join(offices, "employee_key", "left")
 
 
 def territory_rollup(fact: DataFrame, dim_employee: DataFrame, dim_office: DataFrame) -> DataFrame:
@@ -334,3 +327,27 @@ def vendor_scale_sales(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 def sales_by_vendor_scale(spark: SparkSession, raw_root: str) -> DataFrame:
     star = model_star(spark, raw_root)
     return vendor_scale_sales(star.fact_rows, star.dim_product)
+
+
+# ---------------------------------------------------------------- office x month
+
+
+def office_month_revenue(fact: DataFrame, dim_employee: DataFrame, dim_office: DataFrame) -> DataFrame:
+    """Revenue, orders and lines per office of the sales rep and month; sales
+    without a rep or office form one group.  Lines are summed per order
+    before they meet their office."""
+    orders = fact.groupBy("employee_key", "orderNumber", F.year("order_date").alias("year"), F.month("order_date").alias("month")).agg(
+        F.sum("sales_amount").alias("revenue"), F.count(F.lit(1)).alias("order_lines")
+    )
+    offices = _attach(dim_employee.select("employee_key", "office_key"), dim_office, "office_key", ["officeCode", "city_clean"])
+    placed = _attach(orders, offices, "employee_key", ["officeCode", "city_clean"], "left")
+    return placed.groupBy("officeCode", F.col("city_clean").alias("city"), "year", "month").agg(
+        F.sum("revenue").alias("revenue"),
+        F.countDistinct("orderNumber").alias("orders"),
+        F.sum("order_lines").alias("order_lines"),
+    )
+
+
+def revenue_by_office_month(spark: SparkSession, raw_root: str) -> DataFrame:
+    star = model_star(spark, raw_root)
+    return office_month_revenue(star.fact_rows, star.dim_employee, star.dim_office)

@@ -4,14 +4,15 @@
 
 1. Read the eight raw tables and check their declared columns; a missing
    column stops the job before anything is written.
-2. Clean them.  Cleaned tables that feed several outputs are persisted
-   (their content is deterministic, so a lost block is safely recomputed).
+2. Clean them.  Cleaned tables that feed several outputs are written once
+   to the shared checkpoint folder, so a lost executor recomputes nothing.
 3. Count raw and cleaned tables in one query.
 4. Write the dimensions, then read them back: facts look keys up in the
    stored copies, which cuts lineage and guarantees that every fact key
    refers to a written dimension row.
 5. Write the facts; ``fact_orders`` gets one folder per order date.
-6. Read all seven back with their declared schemas and count them in one
+6. Read all seven back with their declared schemas (money keeps the
+   decimal type it arrived in) and count them in one
    query.  Modelled counts are observed during the writes themselves, so
    they cost no extra pass; a read-back count that differs fails the job.
 
@@ -25,12 +26,11 @@ runs; once it finishes, all seven come from it.
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.operators.audit import audit_frame, audit_stages
 from starloom.plans.cleaning import clean_all
@@ -47,8 +47,8 @@ from starloom.plans.star import (
 )
 from starloom.plans.validation import require_raw_columns
 from starloom.sources.parquet import RAW_FILE, read_raw_tables, read_table, write_partitioned, write_table
-from starloom.sources.schemas import PARTITION_COLUMNS, RAW_TABLES, WAREHOUSE_SCHEMAS
-from starloom.sources.storage import fresh_folder
+from starloom.sources.schemas import PARTITION_COLUMNS, RAW_TABLES, WAREHOUSE_SCHEMAS, stored_schema
+from starloom.sources.storage import fresh_folder, materialize
 
 CLEANED_STAGE_TABLES = (
     "customers",
@@ -69,31 +69,21 @@ def table_path(warehouse_root: str, table: str) -> str:
     return f"{warehouse_root.rstrip('/')}/{table}"
 
 
-# Target rows per data file of a partitioned table.
-ROWS_PER_FILE = 4_000_000
-
-
-def _write_observed(df: DataFrame, path: str, table: str, overwrite: str, files_per_partition: int = 1) -> int:
-    obs = Observation(f"{table}_rows")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+def _write_observed(df: DataFrame, path: str, table: str, overwrite: str) -> int:
+    observation = Observation(f"{table}_rows")
     by = PARTITION_COLUMNS.get(table)
     if by:
-        spread = [c for c in df.columns if c not in by][:2]
-        write_partitioned(observed, path, by, overwrite, files_per_partition, spread)
+        write_partitioned(df, path, by, overwrite, observation)
     else:
-        write_table(observed, path)
-    return int(obs.get["rows"])
-
+        write_table(df.observe(observation, F.count(F.lit(1)).alias("rows")), path)
+    return int(observation.get["rows"])
 
-def files_per_date(lines: int, dates: int, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Files per order-date folder so that files hold about
-    ``rows_per_file`` rows."""
-    return max(1, math.ceil(lines / max(1, dates) / rows_per_file))
 
-
-def read_warehouse(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
-    """All seven tables read back with their declared schemas."""
-    return {t: read_table(spark, table_path(warehouse_root, t), s) for t, s in WAREHOUSE_SCHEMAS.items()}
+def read_warehouse(
+    spark: SparkSession, warehouse_root: str, schemas: Mapping[str, T.StructType] = WAREHOUSE_SCHEMAS
+) -> dict[str, DataFrame]:
+    """All seven tables read back with their schemas."""
+    return {t: read_table(spark, table_path(warehouse_root, t), s) for t, s in schemas.items()}
 
 
 def write_warehouse(
@@ -102,38 +92,58 @@ def write_warehouse(
     warehouse_root: str,
     loaded_at: dt.datetime = DEFAULT_LOADED_AT,
     overwrite: str = "static",
-    expected_lines: int | None = None,
-    line_sample: DataFrame | None = None,
-) -> dict[str, int]:
-    """Build and write the seven tables, dimensions first; return the
-    row count of each table as written.  ``expected_lines`` (the cleaned
-    line count, if known) sizes the number of files per order date."""
+) -> tuple[dict[str, int], dict[str, T.StructType]]:
+    """Build and write the seven tables, dimensions first; return the row
+    count and the schema of each table as written."""
     modelled: dict[str, int] = {}
+    schemas: dict[str, T.StructType] = {}
 
-    def write_dim(name: str, df: DataFrame) -> DataFrame:
+    def write(name: str, df: DataFrame) -> DataFrame:
         path = table_path(warehouse_root, name)
+        schemas[name] = stored_schema(name, df.schema)
         modelled[name] = _write_observed(df, path, name, overwrite)
-        return read_table(spark, path, WAREHOUSE_SCHEMAS[name])
+        return read_table(spark, path, schemas[name])
+
+    dim_customer = write("dim_customer", build_dim_customer(clean["customers"]))
+    dim_product = write("dim_product", build_dim_product(clean["products"], clean["product_lines"]))
+    dim_office = write("dim_office", build_dim_office(clean["offices"]))
+    dim_employee = write("dim_employee", build_dim_employee(clean["employees"], dim_office))
+    dim_date = write("dim_date", build_dim_date(clean["order_headers"]))
+    write(
+        "fact_orders",
+        build_fact_orders(
+            clean["order_headers"], clean["order_details"], dim_customer, dim_product, dim_employee, dim_date, loaded_at
+        ),
+    )
+    write("fact_payments", build_fact_payments(clean["payments"], dim_customer, loaded_at))
+    return modelled, schemas
 
-    dim_customer = write_dim("dim_customer", build_dim_customer(clean["customers"]))
-    dim_product = write_dim("dim_product", build_dim_product(clean["products"], clean["product_lines"]))
-    dim_office = write_dim("dim_office", build_dim_office(clean["offices"]))
-    dim_employee = write_dim("dim_employee", build_dim_employee(clean["employees"], dim_office))
-    dim_date = write_dim("dim_date", build_dim_date(clean["order_headers"]))
 
-    fact_orders = build_fact_orders(
-        clean["order_headers"], clean["order_details"], dim_customer, dim_product, dim_employee, dim_date, loaded_at,
-        line_sample,
-    )
-    spread = files_per_date(expected_lines, modelled["dim_date"]) if expected_lines else 1
-    modelled["fact_orders"] = _write_observed(
-        fact_orders, table_path(warehouse_root, "fact_orders"), "fact_orders", overwrite, spread
-    )
-    fact_payments = build_fact_payments(clean["payments"], dim_customer, loaded_at)
-    modelled["fact_payments"] = _write_observed(
-        fact_payments, table_path(warehouse_root, "fact_payments"), "fact_payments", overwrite
-    )
-    return modelled
+def load_warehouse(
+    spark: SparkSession,
+    raw: Mapping[str, DataFrame],
+    warehouse_root: str,
+    loaded_at: dt.datetime = DEFAULT_LOADED_AT,
+    overwrite: str = "static",
+) -> tuple[list[tuple[str, str, int]], dict[str, DataFrame]]:
+    """Clean, model and write raw tables and read the warehouse back.
+
+    Returns the rows of the audit (stage, table, row count) and the seven
+    tables as read back.  A read-back count that differs is an error.
+    """
+    require_raw_columns(raw)
+    clean = {t: materialize(df, f"clean-{t}") for t, df in clean_all(raw).items()}
+    stages = {t: clean[t] for t in CLEANED_STAGE_TABLES}
+    stages["products"] = enrich_products(clean["products"], clean["product_lines"])
+    rows = audit_stages({"raw": raw, "cleaned": stages})
+    modelled, schemas = write_warehouse(spark, clean, warehouse_root, loaded_at, overwrite)
+    rows += [("modelled", t, modelled[t]) for t in WAREHOUSE_SCHEMAS]
+    tables = read_warehouse(spark, warehouse_root, schemas)
+    written = audit_stages({"written": tables})
+    bad = [(t, modelled[t], n) for _, t, n in written if n != modelled[t]]
+    if bad and overwrite == "static":
+        raise ReadBackMismatch(f"read-back counts differ from written counts: {bad}")
+    return rows + written, tables
 
 
 def run_warehouse_build(
@@ -152,37 +162,22 @@ def run_warehouse_build(
     default) makes the run a full rebuild: no partition of an earlier run
     survives.
     """
-    loaded_at = loaded_at or DEFAULT_LOADED_AT
     raw = read_raw_tables(spark, raw_root, RAW_TABLES, raw_layout)
-    require_raw_columns(raw)
-    clean = clean_all(raw)
-    reused = ("customers", "products", "product_lines", "offices", "order_headers", "order_details", "payments")
-    for t in reused:
-        clean[t] = clean[t].persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stage_tables: dict[str, DataFrame] = {}
-        for t in CLEANED_STAGE_TABLES:
-            stage_tables[t] = (
-                enrich_products(clean["products"], clean["product_lines"]) if t == "products" else clean[t]
-            )
-        rows = audit_stages({"raw": raw, "cleaned": stage_tables})
-        lines = next(n for stage, t, n in rows if stage == "cleaned" and t == "order_details")
-        sample = raw["order_details"].select(
-            F.col("ordernumber").alias("orderNumber"), F.col("orderlinenumber").alias("orderLineNumber")
-        )
-        modelled = write_warehouse(spark, clean, warehouse_root, loaded_at, overwrite, lines, sample)
-        rows += [("modelled", t, modelled[t]) for t in WAREHOUSE_SCHEMAS]
-        written = audit_stages({"written": read_warehouse(spark, warehouse_root)})
-        rows += written
-        bad = [(t, modelled[t], n) for _, t, n in written if n != modelled[t]]
-        if bad and overwrite == "static":
-            raise ReadBackMismatch(f"read-back counts differ from written counts: {bad}")
-    finally:
-        for t in reused:
-            clean[t].unpersist()
+    rows, _ = load_warehouse(spark, raw, warehouse_root, loaded_at or DEFAULT_LOADED_AT, overwrite)
     return audit_frame(spark, rows)
 
 
+def daily_cash(fact_orders: DataFrame, fact_payments: DataFrame) -> DataFrame:
+    """Exact sales and payments per day of a warehouse with decimal money.
+    A day is an order date or a payment date; a missing date is one day."""
+    cents = "decimal(38,2)"
+    none = F.lit(0).cast(cents)
+    moves = fact_orders.select(F.col("order_date").alias("day"), F.col("sales_amount").cast(cents).alias("sales"), none.alias("paid"))
+    moves = moves.union(fact_payments.select("payment_date", none, F.col("amount").cast(cents)))
+    total = lambda c: F.coalesce(F.sum(c), none).cast(cents).alias(c)
+    return moves.groupBy("day").agg(total("sales"), total("paid"))
+
+
 def build_warehouse(spark: SparkSession, raw_root: str) -> DataFrame:
     """Full rebuild of the warehouse from the raw tables under ``raw_root``
     into a new folder under the session's shared checkpoint folder."""

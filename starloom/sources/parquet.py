@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,31 +48,22 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def write_partitioned(
-    df: DataFrame,
-    path: str,
-    by: Sequence[str],
-    overwrite: str = "dynamic",
-    files_per_partition: int = 1,
-    spread_by: Sequence[str] = (),
+    df: DataFrame, path: str, by: Sequence[str], overwrite: str = "dynamic", observation: Observation | None = None
 ) -> None:
     """Write with one folder per value of ``by``.
 
     ``overwrite="dynamic"`` replaces only the partitions present in
     ``df`` (an empty ``df`` removes nothing); ``"static"`` replaces the
-    whole table.  Rows are hash-partitioned on ``by`` over the session's
-    shuffle width, so folders are written in parallel; a folder whose data
-    is large is spread over ``files_per_partition`` files by a hash of
-    ``spread_by``, so no single task writes all of one folder.
+    whole table.  Rows of a folder travel together, and adaptive execution
+    splits a folder that is too large for one task, so a hot value ends up
+    in several files written in parallel.  ``observation`` receives the
+    number of ``rows`` written.
     """
-    by = list(by)
-    spark = df.sparkSession
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c) for c in by]
-    if files_per_partition > 1 and spread_by:
-        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(files_per_partition)))
+    rows = df.hint("rebalance", *[F.col(c) for c in by])
+    if observation is not None:
+        rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
     (
-        df.repartition(width, *keys)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", overwrite)
         .option("compression", "snappy")
         .partitionBy(*by)

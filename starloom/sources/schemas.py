@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-
-
 _TYPES = {
     "bigint": T.LongType(),
     "int": T.IntegerType(),
@@ -101,3 +99,15 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
 DIMENSIONS = ("dim_customer", "dim_product", "dim_office", "dim_employee", "dim_date")
 FACTS = ("fact_orders", "fact_payments")
 PARTITION_COLUMNS = {"fact_orders": ("order_date",)}
+
+
+def stored_schema(table: str, columns: T.StructType) -> T.StructType:
+    """The declared schema of a warehouse table whose rows have ``columns``:
+    money that arrives as decimal stays decimal."""
+    found = {f.name: f.dataType for f in columns.fields}
+    return T.StructType(
+        [
+            T.StructField(f.name, found[f.name] if isinstance(found[f.name], T.DecimalType) else f.dataType, True)
+            for f in WAREHOUSE_SCHEMAS[table].fields
+        ]
+    )

@@ -19,14 +19,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans.cleaning import SPECS, cleaned_columns
 from starloom.plans.star import fact_order_rows, read_clean, build_star
 from starloom.sources.parquet import RAW_FILE, raw_path
-from starloom.sources.schemas import RAW_SCHEMAS
-from starloom.sources.storage import fresh_folder
+from starloom.sources.schemas import RAW_SCHEMAS, WAREHOUSE_SCHEMAS
+from starloom.sources.storage import fresh_folder, materialize
 
 FACT_STREAM_COLUMNS = [
     "orderNumber",
@@ -97,16 +98,12 @@ def changelog_sink(out: str):
 
 
 def read_appended(spark: SparkSession, out: str, schema) -> DataFrame:
-    from pyspark.sql import types as T
-
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     return spark.read.schema(full).parquet(out).drop("batch_id")
 
 
 def read_latest(spark: SparkSession, out: str, schema, keys: list[str]) -> DataFrame:
     """Current rows of a changelog: per key, the row of the latest batch."""
-    from pyspark.sql import types as T
-
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     log = spark.read.schema(full).parquet(out)
     values = [f.name for f in schema.fields if f.name not in keys]
@@ -126,10 +123,12 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def fact_line_stream(lines: DataFrame, static_clean: dict[str, DataFrame]) -> DataFrame:
     """Cleaned streaming lines joined to static headers and dimensions,
-    as the order-line fact defines (without the fact key)."""
-    star = build_star(static_clean)
+    as the order-line fact defines (without the fact key).  Headers are
+    cleaned and stored once, when the stream starts."""
+    headers = materialize(static_clean["order_headers"], "order-headers")
+    star = build_star({**static_clean, "order_headers": headers})
     return fact_order_rows(
-        static_clean["order_headers"], lines, star.dim_customer, star.dim_product, star.dim_employee, star.dim_date
+        headers, lines, star.dim_customer, star.dim_product, star.dim_employee, star.dim_date
     ).select(*FACT_STREAM_COLUMNS)
 
 
@@ -143,16 +142,14 @@ def start_fact_stream(
     return facts.writeStream.foreachBatch(append_sink(out)).option("checkpointLocation", checkpoint).start()
 
 
-def fact_stream_schema(spark: SparkSession, raw_root: str):
-    static = read_clean(spark, raw_root)
-    return build_star(static).fact_rows.select(*FACT_STREAM_COLUMNS).schema
+FACT_STREAM_SCHEMA = T.StructType([WAREHOUSE_SCHEMAS["fact_orders"][c] for c in FACT_STREAM_COLUMNS])
 
 
 def stream_fact_order_lines(spark: SparkSession, raw_root: str) -> DataFrame:
     """Fact rows built continuously as order lines stream in."""
     root = fresh_folder(spark, "stream-facts")
     run_to_end(start_fact_stream(spark, raw_root, f"{root}/out", f"{root}/checkpoint"))
-    return read_appended(spark, f"{root}/out", fact_stream_schema(spark, raw_root))
+    return read_appended(spark, f"{root}/out", FACT_STREAM_SCHEMA)
 
 
 def start_daily_revenue(
@@ -174,8 +171,6 @@ def start_daily_revenue(
 
 
 def daily_revenue_schema():
-    from pyspark.sql import types as T
-
     return T.StructType(
         [
             T.StructField("order_date", T.DateType()),
@@ -214,8 +209,6 @@ def stream_dedup_order_lines(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def payments_totals_schema():
-    from pyspark.sql import types as T
-
     return T.StructType(
         [
             T.StructField("customerNumber", T.LongType()),
@@ -307,8 +300,6 @@ def start_late_routing(
 
 
 def read_late_lines(spark: SparkSession, out: str, fact_schema) -> DataFrame:
-    from pyspark.sql import types as T
-
     schema = T.StructType(list(fact_schema.fields) + [T.StructField("watermark", T.DateType())])
     return read_appended(spark, f"{out}/late", schema)
 

@@ -11,11 +11,15 @@ orders whose date keys exist although the order never reaches the fact.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
 from starloom.plans.cleaning import clean_all
+from starloom.plans.customers import settle_orders
+from starloom.plans.revenue import office_month_revenue
 from starloom.plans.star import build_star
+from starloom.plans.warehouse import daily_cash, load_warehouse
 from starloom.sources.schemas import RAW_SCHEMAS
 
 D = dt.date.fromisoformat
@@ -115,13 +119,18 @@ EXPECTED = {
 
 
 @pytest.fixture(scope="module")
-def golden_star(spark):
+def golden_raw(spark):
     raw = {}
     for table, rows in RAW.items():
         schema = RAW_SCHEMAS[table]
         tuples = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
         raw[table] = spark.createDataFrame(tuples, schema)
-    return build_star(clean_all(raw))
+    return raw
+
+
+@pytest.fixture(scope="module")
+def golden_star(golden_raw):
+    return build_star(clean_all(golden_raw))
 
 
 @pytest.mark.parametrize("table", list(EXPECTED))
@@ -134,3 +143,50 @@ def test_golden_table(golden_star, table):
 def test_load_time_is_one_value(golden_star):
     stamps = golden_star.fact_orders.select("etl_load_timestamp").distinct().collect()
     assert len(stamps) == 1
+
+
+def test_revenue_by_office_and_month(golden_star):
+    got = office_month_revenue(golden_star.fact_rows, golden_star.dim_employee, golden_star.dim_office).collect()
+    assert {tuple(r) for r in got} == {
+        ("2", "PARIS", 2005, 1, 25.0, 1, 2),
+        (None, None, 2003, 12, 7.5, 1, 2),
+        (None, None, 2004, 2, None, 1, 1),
+    }
+
+
+def test_payments_settle_oldest_orders_first(spark, golden_star):
+    got = settle_orders(golden_star.fact_rows, golden_star.fact_payments_rows, golden_star.dim_customer).collect()
+    assert [tuple(r) for r in got] == [(10, 2, D("2003-12-29"), 7.5, 3.75, 369)]
+
+    orders = [
+        (1, 5, D("2024-01-01"), 10.0),
+        (1, 4, D("2024-01-02"), 10.0),
+        (1, 3, D("2024-01-02"), 4.0),
+        (1, 3, D("2024-01-02"), 6.0),
+        (1, 6, D("2024-01-03"), -50.0),
+        (1, 7, D("2024-01-11"), 1.0),
+        (2, 8, D("2024-01-11"), 2.5),
+    ]
+    fact = spark.createDataFrame(orders, "customer_key long, orderNumber long, order_date date, sales_amount double")
+    paid = spark.createDataFrame([(1, 30.0), (1, -5.0), (2, -9.0)], "customer_key long, amount double")
+    names = spark.createDataFrame([(1, 100), (2, 200)], "customer_key long, customerNumber long")
+    assert {tuple(r) for r in settle_orders(fact, paid, names).collect()} == {
+        (100, 4, D("2024-01-02"), 10.0, 5.0, 9),
+        (100, 7, D("2024-01-11"), 1.0, 1.0, 0),
+        (200, 8, D("2024-01-11"), 2.5, 2.5, 0),
+    }
+
+
+def test_decimal_money_stays_exact(golden_raw, spark, scratch):
+    money = {"customers": "creditlimit", "products": "buyprice", "order_details": "priceeach", "payments": "amount"}
+    raw = {t: df.withColumn(money[t], df[money[t]].cast("decimal(18,2)")) if t in money else df for t, df in golden_raw.items()}
+    rows, tables = load_warehouse(spark, raw, scratch)
+    assert {(t, n) for stage, t, n in rows if stage == "written"} >= {("fact_orders", 5), ("fact_payments", 3)}
+    assert dict(tables["fact_orders"].dtypes)["product_price"] == "decimal(18,2)"
+    assert dict(tables["fact_payments"].dtypes)["amount"] == "decimal(18,2)"
+    assert {tuple(r) for r in daily_cash(tables["fact_orders"], tables["fact_payments"]).collect()} == {
+        (D("2005-01-01"), Decimal("25.00"), Decimal("0.00")),
+        (D("2003-12-29"), Decimal("7.50"), Decimal("0.00")),
+        (D("2004-02-29"), Decimal("0.00"), Decimal("0.00")),
+        (None, Decimal("0.00"), Decimal("28.75")),
+    }

@@ -60,6 +60,23 @@ def test_date_filter_prunes_folders(spark, scratch):
     assert "PartitionFilters: [isnotnull(day" in plan
 
 
+def test_hot_day_is_written_by_several_tasks(spark, scratch):
+    path = os.path.join(scratch, "t")
+    hot = dt.date(2024, 1, 1)
+    day = F.when(F.col("id") % 2 == 0, F.lit(hot)).otherwise(F.date_add(F.lit(hot), (F.col("id") % 20).cast("int")))
+    rows = spark.range(0, 200_000, 1, 8).select("id", day.alias("day"), F.rand(1).alias("value"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "256k")
+    try:
+        write_partitioned(rows, path, ["day"], "static")
+    finally:
+        spark.conf.set(size, before)
+    files = {d: len([f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")]) for d in os.listdir(path) if "=" in d}
+    assert files.pop(f"day={hot}") > 2 and max(files.values()) <= 2
+    assert read_table(spark, path, SCHEMA).count() == 200_000
+
+
 def test_land_raw_round_trip_twice_leaves_one_copy(spark, sf001, scratch):
     payments = read_raw(spark, sf001, "payments")
     land_raw(payments, scratch, "payments")
