@@ -54,12 +54,13 @@ def write_partitioned(
 
     ``overwrite="dynamic"`` replaces only the partitions present in
     ``df`` (an empty ``df`` removes nothing); ``"static"`` replaces the
-    whole table.  Rows of a folder travel together, and adaptive execution
-    splits a folder that is too large for one task, so a hot value ends up
-    in several files written in parallel.  ``observation`` receives the
+    whole table.  Tasks write ranges of about equal size, in order of ``by``
+    and then of a hash of the row, so most folders get one file, and a hot
+    value gets several, written in parallel.  ``observation`` receives the
     number of ``rows`` written.
     """
-    rows = df.hint("rebalance", *[F.col(c) for c in by])
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartitionByRange(width, *by, F.xxhash64(*df.columns))
     if observation is not None:
         rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"))
     (
