@@ -7,7 +7,7 @@ DataFrames in the declared column order of ``WAREHOUSE_SCHEMAS``.
   that combines map-side), so the choice is repeatable and a hot key
   never lands whole in one task.
 * Dense keys come from ``dense_key``, which numbers rows in parallel.
-* Dimension lookups broadcast a dimension only after checking its size.
+* Dimension lookups are plain joins; Spark picks their strategy by size.
 
 Keys hold only within one build: a new natural key shifts later keys.
 """
