@@ -73,7 +73,7 @@ def key_conflict_report(spark: SparkSession, raw_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- null profile
 
-_PADDED = "^[ \\t\\u00A0]|[ \\t\\u00A0]$"
+_PADDED = "^[ \\t\\u00A0]|[ \\t\\u00A0]\\z"
 
 
 def null_profile(table: str, raw: DataFrame) -> DataFrame:
