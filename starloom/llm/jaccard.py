@@ -154,16 +154,21 @@ def _maybe_similar(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFram
     return both.select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "sketch_a", "sketch_b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _across(rows: DataFrame, percent: int, at_once: int = 1024) -> DataFrame:
+def _across(rows: DataFrame, percent: int, block: int = 8192, at_once: int = 1024) -> DataFrame:
     """Pairs of different components that share a key and may be similar, by
-    ``key, doc, component, n, sketch``."""
-    def pairs(part: pa.Table) -> pa.Table:
-        doc, component, n = (part[c].to_numpy() for c in ("doc", "component", "n"))
+    ``key, size, doc, component, n, sketch``, ``size`` being the key's rows.
+
+    A key's rows are dealt into blocks of about ``block``, and each two blocks
+    meet in a group of their own, so no task holds a whole large key."""
+    def pairs(key: tuple, part: pa.Table) -> pa.Table:
+        doc, component, n, own = (part[c].to_numpy() for c in ("doc", "component", "n", "own"))
         sketch = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint64).reshape(len(doc), -1)
-        found = []
-        for lo in range(0, len(doc), at_once):
-            for other in range(lo, len(doc), at_once):
-                a, b = slice(lo, lo + at_once), slice(other, other + at_once)
+        _, x, y = (k.as_py() for k in key)
+        left, right = np.flatnonzero(own == x), np.flatnonzero(own == y)
+        found = [np.zeros((2, 0), np.int64)]
+        for lo in range(0, len(left), at_once):
+            for other in range(lo if x == y else 0, len(right), at_once):
+                a, b = left[lo : lo + at_once], right[other : other + at_once]
                 apart = sum(np.bitwise_count(sketch[a, None, i] ^ sketch[None, b, i]).astype(np.int32) for i in range(sketch.shape[1]))
                 may = (100 + percent) * apart <= (100 - percent) * (n[a, None] + n[None, b])
                 i, j = np.nonzero(may & (component[a, None] != component[None, b]))
@@ -171,7 +176,10 @@ def _across(rows: DataFrame, percent: int, at_once: int = 1024) -> DataFrame:
         a, b = np.concatenate(found, axis=1)
         return pa.table([np.minimum(a, b), np.maximum(a, b)], ["a", "b"])
 
-    return rows.groupBy("key").applyInArrow(pairs, "a bigint, b bigint").distinct()
+    blocks = F.ceil(F.col("size") / block)
+    dealt = rows.withColumn("own", F.pmod(F.xxhash64("doc"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+    dealt = dealt.withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")}).drop("other", "size")
+    return dealt.groupBy("key", "x", "y").applyInArrow(pairs, "a bigint, b bigint").distinct()
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -202,8 +210,8 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     found = components(links)
 
     placed = met.join(found.withColumnRenamed("node", "doc"), "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
-    left = _across(placed.join(open_keys, "key", "left_semi").join(facts, "doc"), percent)
+    open_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
+    left = _across(placed.join(open_keys.where("x != y").select("key", "size"), "key").join(facts, "doc"), percent)
     more = _similar(left, docs, size, percent)
     found = components(links.union(more))
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from starloom.llm.components import components
-from starloom.llm.jaccard import keys_of, similar_documents
+from starloom.llm.jaccard import _across, keys_of, similar_documents
 
 
 def _groups(links: list[tuple[int, int]], nodes) -> dict[int, int]:
@@ -72,3 +72,15 @@ def test_against_brute_force(spark, size, percent):
     got = similar_documents(df, size, percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {k: (len(runs[k]), want[k]) for k in keys}
     assert similar_documents(df.limit(0)).count() == 0
+
+
+def test_large_keys_are_compared_in_blocks(spark):
+    rng = np.random.default_rng(5)
+    base = rng.integers(1 << 62, size=(20, 8), dtype=np.uint64)
+    sketches = [base[i % 20] ^ np.uint64(int(rng.integers(8))) for i in range(150)]
+    rows = [(1, 150, i, i % 3, 30, bytearray(s.tobytes())) for i, s in enumerate(sketches)] + [(2, 1, 900, 900, 30, bytearray(64))]
+    df = spark.createDataFrame(rows, "key long, size long, doc long, component long, n long, sketch binary")
+    apart = lambda a, b: int(np.bitwise_count(sketches[a] ^ sketches[b]).sum())
+    want = {(a, b) for a in range(150) for b in range(a + 1, 150) if a % 3 != b % 3 and 190 * apart(a, b) <= 10 * 60}
+    for block in (7, 1000):
+        assert {tuple(r) for r in _across(df, 90, block, at_once=4).collect()} == want
