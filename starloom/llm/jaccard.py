@@ -210,8 +210,10 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     found = components(links)
 
     placed = met.join(found.withColumnRenamed("node", "doc"), "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
-    left = _across(placed.join(open_keys.where("x != y").select("key", "size"), "key").join(facts, "doc"), percent)
+    held = [F.bit_xor(F.xxhash64("doc", F.lit(i))).alias(f"held_{i}") for i in (1, 2)]
+    open_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"), *held).where("x != y")
+    open_keys = open_keys.groupBy("size", "held_1", "held_2").agg(F.min("key").alias("key"))  # of keys with the same documents, one will do
+    left = _across(placed.join(open_keys.select("key", "size"), "key").join(facts, "doc"), percent)
     more = _similar(left, docs, size, percent)
     found = components(links.union(more))
 
