@@ -38,6 +38,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.sources.storage import materialize
+
 _BUCKET = "_key_bucket"
 _RN = "_key_rn"
 _OFFSET = "_key_offset"
@@ -257,3 +259,17 @@ def sparse_key(df: DataFrame, name: str) -> DataFrame:
     written once and referenced from its stored copy.
     """
     return df.withColumn(name, F.monotonically_increasing_id())
+
+
+def carried_key(rows: DataFrame, name: str, natural: str, stored: DataFrame) -> DataFrame:
+    """Add ``name`` as the ``stored`` table has it: a ``natural`` key found
+    there keeps its key, and new ones get the next keys in ascending order.
+    Stored rows whose natural key is missing from ``rows`` are added
+    unchanged.  NULL counts as a natural key of its own."""
+    given = stored.select(F.col(natural).alias("_natural"), name)
+    matched = materialize(rows.join(given, F.col(natural).eqNullSafe(F.col("_natural")), "left").drop("_natural"), "carried-keys")
+    top = stored.agg(F.max(name)).first()[0] or 0
+    new = dense_key(matched.where(F.col(name).isNull()).drop(name), name, [natural]).withColumn(name, F.col(name) + F.lit(top))
+    present = matched.select(F.col(natural).alias("_natural"))
+    gone = stored.join(present, F.col(natural).eqNullSafe(F.col("_natural")), "left_anti")
+    return matched.where(F.col(name).isNotNull()).unionByName(new).unionByName(gone.select(*matched.columns))

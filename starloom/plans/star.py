@@ -9,7 +9,8 @@ DataFrames in the declared column order of ``WAREHOUSE_SCHEMAS``.
 * Dense keys come from ``dense_key``, which numbers rows in parallel.
 * Dimension lookups are plain joins; Spark picks their strategy by size.
 
-Keys hold only within one build: a new natural key shifts later keys.
+Keys hold only within one build: a new natural key shifts later keys.  A
+builder that is given the ``stored`` dimension keeps the keys found there.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import calendar_columns
 from starloom.functions.measures import sales_amount
-from starloom.operators.keys import dense_key
+from starloom.operators.keys import carried_key, dense_key
 from starloom.operators.lookups import enrich, lookup_key
 from starloom.operators.survivors import dedup_by_key, distinct_values
 from starloom.plans.cleaning import clean_table
@@ -41,17 +42,20 @@ FACT_ORDERS_COLUMNS = [f.name for f in WAREHOUSE_SCHEMAS["fact_orders"].fields]
 FACT_PAYMENTS_COLUMNS = [f.name for f in WAREHOUSE_SCHEMAS["fact_payments"].fields]
 
 
-def _keyed_dimension(clean: DataFrame, columns: list[str], natural: str) -> DataFrame:
+def _keyed_dimension(clean: DataFrame, columns: list[str], natural: str, stored: DataFrame | None) -> DataFrame:
     key = columns[0]
     attrs = [c for c in columns[1:] if c != natural]
     survivors = dedup_by_key(clean, [natural], attrs)
-    keyed = dense_key(survivors, key, [natural], sample_from=clean.select(natural))
+    if stored is None:
+        keyed = dense_key(survivors, key, [natural], sample_from=clean.select(natural))
+    else:
+        keyed = carried_key(survivors, key, natural, stored)
     return keyed.select(*columns)
 
 
-def build_dim_customer(customers: DataFrame) -> DataFrame:
+def build_dim_customer(customers: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One keyed row per customerNumber of the cleaned customers."""
-    return _keyed_dimension(customers, DIM_CUSTOMER_COLUMNS, "customerNumber")
+    return _keyed_dimension(customers, DIM_CUSTOMER_COLUMNS, "customerNumber", stored)
 
 
 def enrich_products(products: DataFrame, product_lines: DataFrame) -> DataFrame:
@@ -60,27 +64,30 @@ def enrich_products(products: DataFrame, product_lines: DataFrame) -> DataFrame:
     return enrich(products, product_lines, "productLine", ["product_line_description"])
 
 
-def build_dim_product(products: DataFrame, product_lines: DataFrame) -> DataFrame:
+def build_dim_product(products: DataFrame, product_lines: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One keyed row per productCode, keyed in code-point order."""
-    return _keyed_dimension(enrich_products(products, product_lines), DIM_PRODUCT_COLUMNS, "productCode")
+    return _keyed_dimension(enrich_products(products, product_lines), DIM_PRODUCT_COLUMNS, "productCode", stored)
 
 
-def build_dim_office(offices: DataFrame) -> DataFrame:
+def build_dim_office(offices: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One keyed row per officeCode, keyed in text order ('10' < '2')."""
-    return _keyed_dimension(offices, DIM_OFFICE_COLUMNS, "officeCode")
+    return _keyed_dimension(offices, DIM_OFFICE_COLUMNS, "officeCode", stored)
 
 
-def build_dim_employee(employees: DataFrame, dim_office: DataFrame) -> DataFrame:
+def build_dim_employee(employees: DataFrame, dim_office: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """One keyed row per employeeNumber with the key of its office (NULL
     when the raw officeCode names no office)."""
     with_office = enrich(employees, dim_office, "officeCode", ["office_key"])
-    return _keyed_dimension(with_office, DIM_EMPLOYEE_COLUMNS, "employeeNumber")
+    return _keyed_dimension(with_office, DIM_EMPLOYEE_COLUMNS, "employeeNumber", stored)
 
 
-def build_dim_date(orders: DataFrame) -> DataFrame:
+def build_dim_date(orders: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Observed order dates (NULL included, keyed first) with calendar parts."""
     dates = distinct_values(orders, ["order_date"])
-    keyed = dense_key(dates, "date_key", ["order_date"])
+    if stored is None:
+        keyed = dense_key(dates, "date_key", ["order_date"])
+    else:
+        keyed = carried_key(dates, "date_key", "order_date", stored.select("order_date", "date_key"))
     return keyed.withColumns(calendar_columns("order_date")).select(
         *[f.name for f in WAREHOUSE_SCHEMAS["dim_date"].fields]
     )

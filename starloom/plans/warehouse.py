@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -92,9 +93,11 @@ def write_warehouse(
     warehouse_root: str,
     loaded_at: dt.datetime = DEFAULT_LOADED_AT,
     overwrite: str = "static",
+    stored: Mapping[str, DataFrame] = MappingProxyType({}),
 ) -> tuple[dict[str, int], dict[str, T.StructType]]:
     """Build and write the seven tables, dimensions first; return the row
-    count and the schema of each table as written."""
+    count and the schema of each table as written.  ``stored`` dimensions
+    pass their keys on."""
     modelled: dict[str, int] = {}
     schemas: dict[str, T.StructType] = {}
 
@@ -104,11 +107,11 @@ def write_warehouse(
         modelled[name] = _write_observed(df, path, name, overwrite)
         return read_table(spark, path, schemas[name])
 
-    dim_customer = write("dim_customer", build_dim_customer(clean["customers"]))
-    dim_product = write("dim_product", build_dim_product(clean["products"], clean["product_lines"]))
-    dim_office = write("dim_office", build_dim_office(clean["offices"]))
-    dim_employee = write("dim_employee", build_dim_employee(clean["employees"], dim_office))
-    dim_date = write("dim_date", build_dim_date(clean["order_headers"]))
+    dim_customer = write("dim_customer", build_dim_customer(clean["customers"], stored.get("dim_customer")))
+    dim_product = write("dim_product", build_dim_product(clean["products"], clean["product_lines"], stored.get("dim_product")))
+    dim_office = write("dim_office", build_dim_office(clean["offices"], stored.get("dim_office")))
+    dim_employee = write("dim_employee", build_dim_employee(clean["employees"], dim_office, stored.get("dim_employee")))
+    dim_date = write("dim_date", build_dim_date(clean["order_headers"], stored.get("dim_date")))
     write(
         "fact_orders",
         build_fact_orders(
@@ -125,18 +128,20 @@ def load_warehouse(
     warehouse_root: str,
     loaded_at: dt.datetime = DEFAULT_LOADED_AT,
     overwrite: str = "static",
+    stored: Mapping[str, DataFrame] = MappingProxyType({}),
 ) -> tuple[list[tuple[str, str, int]], dict[str, DataFrame]]:
     """Clean, model and write raw tables and read the warehouse back.
 
     Returns the rows of the audit (stage, table, row count) and the seven
     tables as read back.  A read-back count that differs is an error.
+    Keys of ``stored`` dimensions stay as they are.
     """
     require_raw_columns(raw)
     clean = {t: materialize(df, f"clean-{t}") for t, df in clean_all(raw).items()}
     stages = {t: clean[t] for t in CLEANED_STAGE_TABLES}
     stages["products"] = enrich_products(clean["products"], clean["product_lines"])
     rows = audit_stages({"raw": raw, "cleaned": stages})
-    modelled, schemas = write_warehouse(spark, clean, warehouse_root, loaded_at, overwrite)
+    modelled, schemas = write_warehouse(spark, clean, warehouse_root, loaded_at, overwrite, stored)
     rows += [("modelled", t, modelled[t]) for t in WAREHOUSE_SCHEMAS]
     tables = read_warehouse(spark, warehouse_root, schemas)
     written = audit_stages({"written": tables})

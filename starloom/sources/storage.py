@@ -48,3 +48,28 @@ def materialize(df, purpose: str):
     path = fresh_folder(spark, purpose)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _version_names(spark: SparkSession, path: str, complete: str = "") -> list[str]:
+    """Version folders under ``path``, oldest first; with ``complete``, only
+    those that hold this file."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version-*")
+    system = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = sorted(s.getPath().getName() for s in system.globStatus(pattern))
+    file = lambda name: spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}/{complete}")
+    return [n for n in names if not complete or system.exists(file(n))]
+
+
+def latest_version(spark: SparkSession, path: str, complete: str = "_SUCCESS") -> str | None:
+    """The folder of a stored table's newest complete version, if any.  A
+    version counts once its file ``complete`` exists, which is written last,
+    so a writer that stops half way leaves the version before in force."""
+    names = _version_names(spark, path, complete)
+    return f"{path.rstrip('/')}/{names[-1]}" if names else None
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """A folder for the next version, past all that exist, complete or not."""
+    names = _version_names(spark, path)
+    number = int(names[-1].removeprefix("version-")) + 1 if names else 1
+    return f"{path.rstrip('/')}/version-{number:09d}"

@@ -118,16 +118,20 @@ EXPECTED = {
 }
 
 
-@pytest.fixture(scope="module")
-def golden_raw(spark):
+def raw_frames(spark, tables):
     raw = {}
-    for table, rows in RAW.items():
+    for table, rows in tables.items():
         schema = RAW_SCHEMAS[table]
         tuples = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
         raw[table] = spark.createDataFrame(tuples, schema)
     return raw
 
 
+@pytest.fixture(scope="module")
+def golden_raw(spark):
+    return raw_frames(spark, RAW)
+
+
 @pytest.fixture(scope="module")
 def golden_star(golden_raw):
     return build_star(clean_all(golden_raw))
