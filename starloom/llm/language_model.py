@@ -1,15 +1,15 @@
 """Score texts with n-gram counts kept in a Bloom filter.
 
-Counts of words and word pairs over the training texts are rounded down to
-steps of a geometric scale.  The filter holds one key per n-gram and step up
-to its own, so asking for steps 1, 2, 3 ... until one is missing gives the
-count back.  The filter has a fixed largest size: a larger corpus first
-fills more of it and then leaves out the rarest n-grams, so what is sent to
-the workers is bounded.
+Counts of word pairs over the training texts are rounded down to steps of a
+geometric scale.  The filter holds one key per pair and step up to its own,
+so asking for steps 1, 2, 3 ... until one is missing gives the count back.
+
+What is sent to the workers is bounded: a filter of a fixed largest size with
+the most frequent pairs, and the exact counts of the most frequent words.
+Counts of all other words and pairs of a text come from a join with the full
+table of counts, so the model grows with its training texts.
 
 Beside the model's score, each text gets an exact baseline from word counts.
-Counts of frequent words, a bounded number, go to the workers; the few other
-words of each text are joined with the full table of counts.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +70,7 @@ def step_of(n: Column) -> Column:
 
 
 class CountFilter:
-    """Steps of n-grams from ``floor`` on, in segments of a bit array."""
+    """Steps of pairs from ``floor`` on, in segments of a bit array."""
 
     def __init__(self, bits: np.ndarray, floor: int):
         self.bits, self.floor = bits, floor
@@ -98,7 +99,7 @@ class CountFilter:
 
 def build_filter(counts: DataFrame, steps: dict[int, int], most_bytes: int, bits_per_key: int = 10) -> CountFilter:
     """Fill a filter from ``code`` and ``n``; ``steps`` has the number of
-    n-grams by step and decides how many of the rarest must stay out."""
+    pairs by step and decides how many of the rarest must stay out."""
     floor = 1
     keys = lambda floor: sum(n * (s - floor + 1) for s, n in steps.items() if s >= floor)
     while keys(floor) * bits_per_key > most_bytes * 8:
@@ -133,6 +134,22 @@ def build_filter(counts: DataFrame, steps: dict[int, int], most_bytes: int, bits
     return CountFilter(bits.ravel(), floor)
 
 
+def log_sums(text: np.ndarray, texts: int, word: np.ndarray, pair: np.ndarray, past: np.ndarray, scale: float) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probabilities of tokens, summed by text, history frequency and
+    share; and the same with each token left out of the counts.  Tokens have
+    the counts of their word, their pair and the word before."""
+    history = np.clip(np.log10(np.maximum(past, 1)), 0, HISTORIES - 1).astype(np.int64)
+    cell = text * HISTORIES + history
+
+    def sums(word: np.ndarray, pair: np.ndarray, past: np.ndarray) -> np.ndarray:
+        alone = (word + 0.5) / scale
+        paired = pair / np.maximum(np.maximum(past, pair), 1)
+        logs = [np.bincount(cell, np.log10(alone + s * (paired - alone)), texts * HISTORIES) for s in SHARES]
+        return np.stack(logs, axis=1).reshape(texts, -1)
+
+    return sums(word, pair, past), sums(*(np.maximum(x - 1, 0) for x in (word, pair, past)))
+
+
 def score_documents(docs: DataFrame, training: Column, filter_bytes: int = 48 << 20, frequent_words: int = 1_000_000) -> DataFrame:
     """Score every row of ``docs`` (``doc_id``, ``text``) by a model of the
     rows for which ``training`` holds.
@@ -141,98 +158,121 @@ def score_documents(docs: DataFrame, training: Column, filter_bytes: int = 48 <<
     is empty.  Returns ``doc_id, trained, n_tokens, n_known, train_tokens,
     base_score, score``: ``n_known`` tokens occur in training texts,
     ``base_score`` is the exact smoothed log10 probability from word counts,
-    and ``score`` the log10 probability by the filter's counts.  In ``score``
+    and ``score`` the log10 probability by word and pair counts.  In ``score``
     the frequency of a word after the one before it is mixed with the word's
     own; how much each counts is chosen on the training texts, each token
-    left out of the counts that predict it.  Pairs seen once are not kept.
+    left out of the counts that predict it.  Counts of pairs in the filter
+    are rounded down, all others are exact.
     """
     spark = docs.sparkSession
     is_pair = F.col("code") % 2 != 0
-    all_counts = count_ngrams(docs.where(training)).where(~is_pair | (F.col("n") > 1))
-    counts = materialize(all_counts, "ngram-counts")
+    counts = materialize(count_ngrams(docs.where(training)), "ngram-counts")
     summary = counts.groupBy(is_pair.alias("pair"), step_of(F.col("n")).alias("step")).agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).collect()
     total = sum(r.n for r in summary if not r.pair)
     kinds = sum(r.kinds for r in summary if not r.pair)
-    steps: dict[int, int] = {}
-    for r in summary:
-        steps[r.step] = steps.get(r.step, 0) + r.kinds
-    model = spark.sparkContext.broadcast(build_filter(counts, steps, filter_bytes))
-    least, room = max(steps, default=0) + 1, frequent_words
-    for step in sorted((r.step for r in summary if not r.pair), reverse=True):
-        room -= next(r.kinds for r in summary if not r.pair and r.step == step)
+    held = build_filter(counts.where(is_pair), {r.step: r.kinds for r in summary if r.pair}, filter_bytes)
+    floor, model = held.floor, spark.sparkContext.broadcast(held)
+    least, room = max((r.step for r in summary), default=0) + 1, frequent_words
+    for r in sorted((r for r in summary if not r.pair), key=lambda r: -r.step):
+        room -= r.kinds
         if room < 0:
             break
-        least = step
-    frequent = counts.where(~is_pair & (step_of(F.col("n")) >= least)).toArrow()
+        least = r.step
+    end = int(END & ~np.uint64(1))
+    is_frequent = (step_of(F.col("n")) >= least) | (F.col("code") == end)
+    frequent = counts.where(~is_pair & is_frequent).toArrow()
     codes, known = frequent["code"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(codes)
     table = spark.sparkContext.broadcast((codes[order], known[order].astype(np.float64)))
+    texts_learned = float(known[codes == end].sum())
     scale = total + 0.5 * (kinds + 1)
+    listed = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.float64()))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums over tokens whose counts are at hand; of the others, the
+        counts at hand (NaN for the rest) and the codes to ask for."""
         frequent, count = table.value
-        rng = np.random.default_rng()
         for batch in batches:
             for part in words(batch.column("text"), lower=True):
                 single, pairs, text = tokens(part)
                 texts = len(part.offsets) - 1
                 at = np.minimum(np.searchsorted(frequent, single), max(len(frequent) - 1, 0))
                 sure = frequent[at] == single if len(frequent) else np.zeros(len(single), bool)
-                exact = np.where(sure, count[at], 0) if len(frequent) else np.zeros(len(single))
-                about = exact.copy()
-                about[~sure] = model.value.counts(single[~sure])
+                word = np.where(sure, count[at], np.nan) if len(frequent) else np.full(len(single), np.nan)
                 pair = model.value.counts(pairs)
-                before = np.concatenate([[0.0], about[:-1]])
-                first = part.offsets[:-1] + np.arange(texts)
-                before[first] = count[np.searchsorted(frequent, END & ~np.uint64(1))] if total and len(frequent) else 0
-                history = np.clip(np.log10(np.maximum(before, 1)), 0, HISTORIES - 1).astype(np.int64)
-                cell = text * HISTORIES + history
-
-                def sums(word: np.ndarray, after: np.ndarray, past: np.ndarray) -> np.ndarray:
-                    alone = (word + 0.5) / scale
-                    paired = after / np.maximum(np.maximum(past, after), 1)
-                    logs = [np.bincount(cell, np.log10(alone + s * (paired - alone)), texts * HISTORIES) for s in SHARES]
-                    return np.stack(logs, axis=1).reshape(texts, -1)
-
-                less = lambda x: np.maximum(x - 1, 0)
-                listed = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.float64()))
-                rare = np.flatnonzero(~sure)
-                bounds = np.searchsorted(text[rare], np.arange(texts + 1)).astype(np.int32)
+                if floor > 1:
+                    pair[pair == 0] = np.nan
+                past = np.concatenate([[0.0], word[:-1]])
+                past[part.offsets[:-1] + np.arange(texts)] = texts_learned
+                is_open = np.isnan(word + pair + past)
+                done, left = np.flatnonzero(~is_open), np.flatnonzero(is_open)
+                logs, left_out = log_sums(text[done], texts, word[done], pair[done], past[done], scale)
+                asked = np.isnan(np.stack([word[left], pair[left]], axis=1))
+                wanted = np.stack([single[left], pairs[left]], axis=1)[asked].view(np.int64)
+                by_text = lambda owner, values: pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(texts + 1)).astype(np.int32)), pa.array(values))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(part.first, texts),
                         batch.column("trained").slice(part.first, texts),
-                        pa.array(rng.integers(1 << 62, size=texts)),
                         pa.array(np.diff(part.offsets) + 1),
                         pa.array(np.bincount(text, sure, texts).astype(np.int64)),
-                        pa.array(np.bincount(text, np.where(sure, np.log10((exact + 0.5) / scale), 0), texts)),
-                        pa.ListArray.from_arrays(pa.array(bounds), pa.array(single[rare].view(np.int64))),
-                        listed(sums(about, pair, before)),
-                        listed(sums(less(about), less(pair), less(before))),
+                        pa.array(np.bincount(text[sure], np.log10((word[sure] + 0.5) / scale), texts), pa.float64()),
+                        listed(logs),
+                        listed(left_out),
+                        *[by_text(text[left], x[left].astype(np.float32)) for x in (word, pair, past)],
+                        by_text(np.repeat(text[left], asked.sum(axis=1)), wanted),
                     ],
-                    ["doc_id", "trained", "row", "n_tokens", "n_known", "base", "rare", "logs", "left_out"],
+                    ["doc_id", "trained", "n_tokens", "n_known", "base", "logs", "left_out", "word", "pair", "past", "asked"],
                 )
 
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the tokens that were left, with the counts ``found`` for them:
+        each is a number in the text's list of codes and, from bit 31 on, n."""
+        for batch in batches:
+            texts = batch.num_rows
+            lengths = lambda name: pc.fill_null(pc.list_value_length(batch.column(name)), 0).to_numpy(zero_copy_only=False)
+            flat = lambda name: batch.column(name).flatten().to_numpy(zero_copy_only=False)
+            text = np.repeat(np.arange(texts), lengths("word"))
+            both = np.stack([flat("word"), flat("pair")], axis=1).astype(np.float64)
+            past = flat("past").astype(np.float64)
+            asked = np.isnan(both)
+            places = np.flatnonzero(asked)
+            first = np.searchsorted(text[places // 2], np.arange(texts))
+            found = flat("found").astype(np.int64)
+            both[asked] = 0
+            both.reshape(-1)[places[np.repeat(first, lengths("found")) + (found & (1 << 31) - 1)]] = found >> 31
+            word, pair = both.T
+            after_asked = np.flatnonzero(np.isnan(past))
+            past[after_asked] = word[after_asked - 1]  # the token before was left too
+            rare = asked[:, 0]
+            logs, left_out = log_sums(text, texts, word, pair, past, scale)
+            column = lambda name: batch.column(name).to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *[batch.column(c) for c in ("doc_id", "trained", "n_tokens")],
+                    pa.array(column("n_known") + np.bincount(text, rare & (word > 0), texts).astype(np.int64)),
+                    pa.array(column("base") + np.bincount(text[rare], np.log10((word[rare] + 0.5) / scale), texts)),
+                    listed(logs + flat("logs").reshape(texts, -1)),
+                    listed(left_out + flat("left_out").reshape(texts, -1)),
+                ],
+                ["doc_id", "trained", "n_tokens", "n_known", "base", "logs", "left_out"],
+            )
+
     chosen = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), training.alias("trained"))
-    schema = "doc_id bigint, trained boolean, row bigint, n_tokens bigint, n_known bigint, base double, rare array<bigint>, logs array<double>, left_out array<double>"
-    scored = materialize(chosen.mapInArrow(score, schema), "scored-texts")
+    sums = "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, base double, logs array<double>, left_out array<double>"
+    looked_up = chosen.mapInArrow(look_up, f"{sums}, word array<float>, pair array<float>, past array<float>, asked array<bigint>")
+    # The row number keeps rows with equal ids apart.
+    begun = materialize(looked_up.withColumn("row", F.monotonically_increasing_id()), "texts-begun")
+    others = counts.where(F.when(is_pair, step_of(F.col("n")) < floor).otherwise(~is_frequent))
+    found = begun.select("row", F.posexplode("asked").alias("at", "code")).join(others, "code")
+    found = found.select("row", F.shiftleft("n", 31).bitwiseOR(F.col("at").cast("bigint")).alias("found"))
+    by_row = found.repartition("row").groupBy("row").agg(F.collect_list("found").alias("found"))
+    scored = materialize(begun.drop("asked").join(by_row, "row", "left").drop("row").mapInArrow(settle, sums), "scored-texts")
 
     fits = scored.where("trained").agg(*[F.coalesce(F.sum(F.col("left_out")[i]), F.lit(0.0)) for i in range(HISTORIES * len(SHARES))]).first()
     best = np.reshape(fits, (HISTORIES, len(SHARES))).argmax(axis=1)
     log_sum = sum((F.col("logs")[i * len(SHARES) + int(b)] for i, b in enumerate(best)), F.lit(0.0))
-
-    # The row number set above keeps rows with equal ids apart.
-    rare = scored.select("row", F.explode("rare").alias("code")).join(counts.where(~is_pair), "code", "left")
-    of_rare = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(float(scale)))).alias("rest"))
-    return scored.drop("rare", "left_out").join(of_rare, "row", "left").select(
-        "doc_id",
-        "trained",
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
-        log_sum.alias("score"),
-    )
+    return scored.select("doc_id", "trained", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"), F.col("base").alias("base_score"), log_sum.alias("score"))
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

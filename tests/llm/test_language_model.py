@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm.language_model import score_documents
+from starloom.llm.language_model import HISTORIES, SHARES, score_documents
 
 
 @pytest.mark.parametrize("frequent", [1_000_000, 3])
@@ -36,6 +36,32 @@ def test_scores(spark, frequent):
     assert sum(r.score for r in new) > sum(r.base_score for r in new) * 0.9  # pairs tell more than single words
 
 
+@pytest.mark.parametrize("frequent", [1_000_000, 3])
+def test_pairs_outside_the_filter_count(spark, frequent):
+    """With no room in the filter, every count is exact, also that of a pair seen once."""
+    rng = random.Random(3)
+    phrase = lambda: (lambda n: f"w{n} v{n * 7 % 50} w{rng.randrange(99)}")(int(rng.paretovariate(0.7)))
+    texts = {i: " ".join(phrase() for _ in range(rng.randrange(15))) for i in range(120)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_documents(df, F.col("doc_id") < 90, filter_bytes=0, frequent_words=frequent).collect()}
+    tokens = {k: v.split() + [None] for k, v in texts.items()}
+    pairs = {k: list(zip([None] + v[:-1], v)) for k, v in tokens.items()}
+    one = Counter(t for k in range(90) for t in tokens[k])
+    two = Counter(p for k in range(90) for p in pairs[k])
+    scale = sum(one.values()) + 0.5 * (len(one) + 1)
+    history = lambda pair: min(int(math.log10(max(one[pair[0]], 1))), HISTORIES - 1)
+
+    def log(pair, share, less=0):
+        word, both, past = (max(n - less, 0) for n in (one[pair[1]], two[pair], one[pair[0]]))
+        alone = (word + 0.5) / scale
+        return math.log10(alone + share * (both / max(past, both, 1) - alone))
+
+    learned = [p for k in range(90) for p in pairs[k]]
+    best = [max(SHARES, key=lambda s: sum(log(p, s, 1) for p in learned if history(p) == h)) for h in range(HISTORIES)]
+    assert max(best) > 0 and min(two.values()) == 1
+    assert got == pytest.approx({k: sum(log(p, best[history(p)]) for p in v) for k, v in pairs.items()}, rel=1e-6)
+
+
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     rows = score_documents(df, F.lit(False)).collect()
