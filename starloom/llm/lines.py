@@ -1,10 +1,10 @@
 """Remove passages of several lines that repeat across documents.
 
 A document is cut into chunks of whole lines.  A chunk ends after a line
-when the hash of that line's and the previous line's hashes falls on a
-boundary value, so chunks depend on their own lines only: text added above a
-shared passage does not shift the cuts inside it.  Chunks that occur more
-than once are grouped by their text itself, which compares all bytes; every
+whose hash is smaller than those of the lines around it, so cuts depend on
+nearby lines only: text added above a shared passage does not shift the cuts
+inside it.  Two such lines are never neighbours, so a chunk has two lines at
+least, unless its text has just one.  Chunks that occur more than once are grouped by their text itself, which compares all bytes; every
 occurrence but the first is removed.
 
 Only DataFrame functions are used.  Work on a very common chunk is summed on
@@ -25,26 +25,27 @@ def _stored(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(row)))
 
 
-def with_chunks(texts: DataFrame, lines_per_chunk: int = 3) -> DataFrame:
+def with_chunks(texts: DataFrame) -> DataFrame:
     """Add ``chunks`` to rows with ``text``: consecutive chunks of whole
     lines, in order; joined by line ends they give the text back.
 
-    Chunks have ``lines_per_chunk`` lines on average.  A null text has null
-    chunks, an empty one has one empty chunk.
+    Chunks have three lines on average, and two at least if the text has.  A
+    null text has null chunks, an empty one has one empty chunk.
     """
     columns = texts.columns
     split = _stored(texts, lines=F.split("text", "\n"))
     hashed = _stored(split, hashes=F.transform("lines", lambda x: F.xxhash64(x)), n=F.size("lines"))
     shifted = lambda array, first: F.concat(F.array(first), F.slice(array, 1, F.greatest(F.size(array) - 1, F.lit(0))))
-    ends = F.zip_with("hashes", shifted("hashes", F.lit(0).cast("bigint")), lambda a, b: F.pmod(F.xxhash64(b, a), F.lit(lines_per_chunk)) == 0)
-    numbered = F.transform(ends, lambda ends_here, i: F.when(ends_here | (i == F.col("n") - 1), i + 1))
+    inner = lambda i: (i > 0) & (i < F.col("n") - 2)
+    least = lambda x, i: (x < F.get("hashes", i - 1)) & (x < F.get("hashes", i + 1))
+    numbered = F.transform("hashes", lambda x, i: F.when((i == F.col("n") - 1) | (inner(i) & least(x, i)), i + 1))
     cut = _stored(hashed, ends=F.filter(numbered, lambda x: x.isNotNull()))
     spans = F.zip_with(shifted("ends", F.lit(0)), "ends", lambda a, b: F.struct(a.alias("a"), b.alias("b")))
     chunks = F.transform(spans, lambda s: F.array_join(F.slice("lines", s.a + 1, s.b - s.a), "\n"))
     return _stored(cut, chunks=chunks).select(*columns, "chunks")
 
 
-def remove_repeated_chunks(docs: DataFrame, lines_per_chunk: int = 3) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with later copies of chunks of two or more lines cut out of
     ``text``; all rows and other columns stay, a text may become empty.
 
@@ -56,7 +57,7 @@ def remove_repeated_chunks(docs: DataFrame, lines_per_chunk: int = 3) -> DataFra
     """
     key = ["doc_id", "text_hash"]
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where("doc_id is not null and text is not null")
-    rows = with_chunks(texts, lines_per_chunk).select(*key, F.posexplode("chunks").alias("pos", "chunk"))
+    rows = with_chunks(texts).select(*key, F.posexplode("chunks").alias("pos", "chunk"))
     rows = rows.withColumn("hash", F.xxhash64("chunk"))
     several = rows.where(F.col("chunk").contains("\n") & F.col("chunk").rlike(r"\S"))
     repeated = several.groupBy("hash", "chunk").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("n")).where("n > 1")
@@ -68,7 +69,7 @@ def remove_repeated_chunks(docs: DataFrame, lines_per_chunk: int = 3) -> DataFra
     counts = ("n_chunks", "n_removed")
     others = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c != "text" and c not in counts}
     whole = docs.select(*[F.col(c).alias(name) for c, name in others.items()], "doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    marked = with_chunks(whole.join(marks, key, "left"), lines_per_chunk)
+    marked = with_chunks(whole.join(marks, key, "left"))
 
     def later_copy(chunk: Column, mark: Column) -> Column:
         same = F.exists(mark.copies, lambda c: (c.chunk == chunk) & ((c.first_doc != F.col("doc_id")) | (mark.nth > 1)))

@@ -44,6 +44,14 @@ def test_shift_does_not_move_cuts(spark):
     assert len(got[2].split("\n")) < 12
 
 
+def test_copies_leave_no_lines(spark):
+    texts = ["\n".join(f"line {i} {j}" for j in range(2 + i % 30)) for i in range(90)]
+    df = spark.createDataFrame([(i + 1000 * copy, t) for i, t in enumerate(texts) for copy in (0, 1)], "doc_id long, text string")
+    assert all(c.count("\n") for r in with_chunks(df).collect() for c in r.chunks)
+    got = {r.doc_id: r.text for r in remove_repeated_chunks(df).collect()}
+    assert all(got[i] == t and got[i + 1000] == "" for i, t in enumerate(texts))
+
+
 def test_repeated_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a\nb\nc\nd\ne\nf\ng")] * 2, "doc_id long, text string")
     assert {r.text for r in remove_repeated_chunks(df).collect()} == {"a\nb\nc\nd\ne\nf\ng"}
