@@ -136,16 +136,38 @@ class Network:
         logits = np.concatenate([self.logits(gates, numbers[i : i + at_once]) for i in range(0, len(numbers), at_once)])
         return 1 / (1 + np.exp(-_odds_sum(logits, text)))
 
-    def gradients(self, part: Words, labels: np.ndarray) -> dict[str, np.ndarray]:
-        """Of the mean log loss over some texts."""
-        p, known, keep = self.p, Vocabulary(part), {}
+    def gradients(self, part: Words, labels: np.ndarray, at_once: int = 4096) -> dict[str, np.ndarray]:
+        """Of the mean log loss over some texts, ``at_once`` windows at a time."""
+        p, known = self.p, Vocabulary(part)
         vectors, gates = self.inputs(known)
         numbers, text = windows(part.offsets, known.number)
-        logits = self.logits(gates, numbers, keep)
+        slices = [slice(i, i + at_once) for i in range(0, len(numbers), at_once)]
+        keep = {} if len(slices) == 1 else None
+        logits = np.concatenate([self.logits(gates, numbers[s], keep) for s in slices])
         total = _odds_sum(logits, text)
         wrong = (1 / (1 + np.exp(-total)) - labels) / len(labels)
         d_logit = (wrong[text] * np.exp(logits - total[text])).astype(np.float32)
-        both, weight = keep["both"], keep["weight"]
+        g, by_word = {}, np.zeros_like(gates)
+        for s in slices:
+            if len(slices) > 1:
+                keep = {}
+                self.logits(gates, numbers[s], keep)
+            of_slice, words_of_slice = self._backward(len(gates), numbers[s], d_logit[s], keep)
+            g = {k: g.get(k, 0) + v for k, v in of_slice.items()}
+            by_word += words_of_slice
+        g["bias"], by_word = by_word.sum(axis=0), by_word[1:]
+        g["in"] = vectors.T @ by_word
+        d_vectors = by_word @ p["in"].T
+        order = np.argsort(known.rows, kind="stable")
+        g["words"] = _sums(d_vectors[order], known.rows[order], WORD_ROWS)
+        order = np.argsort(known.groups, kind="stable")
+        d_groups = (d_vectors * known.share[:, None])[known.owner]
+        g["groups"] = _sums(d_groups[order], known.groups[order], GROUP_ROWS)
+        return g
+
+    def _backward(self, n_words: int, numbers: np.ndarray, d_logit: np.ndarray, keep: dict) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Gradients of the layers after the gates, and of each word's gates."""
+        p, both, weight = self.p, keep["both"], keep["weight"]
         g = {"out": d_logit @ keep["summed"], "level": d_logit.sum(keepdims=True)}
         d_summed = d_logit[:, None] * p["out"]
         d_weight = np.einsum("bs,tbs->tb", d_summed, both)
@@ -167,25 +189,18 @@ class Network:
                 d_state = d_state * z + d_h @ u.T
         flat = numbers.T.ravel()
         order = np.argsort(flat, kind="stable")
-        by_word = _sums(d_gates.reshape(-1, 6 * STATE)[order], flat[order], len(gates))
-        g["bias"], by_word = by_word.sum(axis=0), by_word[1:]
-        g["in"] = vectors.T @ by_word
-        d_vectors = by_word @ p["in"].T
-        order = np.argsort(known.rows, kind="stable")
-        g["words"] = _sums(d_vectors[order], known.rows[order], WORD_ROWS)
-        order = np.argsort(known.groups, kind="stable")
-        d_groups = (d_vectors * known.share[:, None])[known.owner]
-        g["groups"] = _sums(d_groups[order], known.groups[order], GROUP_ROWS)
-        return g
+        return g, _sums(d_gates.reshape(-1, 6 * STATE)[order], flat[order], n_words)
 
 
 def train(texts: list[str | None], labels: list[int], updates: int = 300, batch: int = 16, rate: float = 0.01, seed: int = 0) -> Network:
     """Fit a network by Adam on batches with as many texts of either label.
-    With one label only, the network keeps its first, low scores."""
+    With one label only there is nothing to tell apart, and every text of
+    whatever length scores 0."""
     net, rng = Network(seed), np.random.default_rng(seed)
     marked = np.asarray(labels)
     kinds = [np.flatnonzero(marked == k) for k in (0, 1)]
     if not all(map(len, kinds)):
+        net.p["level"][:] = -np.inf
         return net
     mean = {k: np.zeros_like(v) for k, v in net.p.items()}
     square = {k: np.zeros_like(v) for k, v in net.p.items()}
@@ -200,14 +215,23 @@ def train(texts: list[str | None], labels: list[int], updates: int = 300, batch:
     return net
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, each: int = 1500, most_chars: int = 20_000) -> tuple[list[str], list[int]]:
-    """At most ``each`` texts of either label, chosen by a hash of their ids
-    among texts of up to ``most_chars`` characters."""
+def training_sample(docs: DataFrame, labels: DataFrame, each: int = 1500, mean_chars: int = 20_000) -> tuple[list[str], list[int]]:
+    """At most ``each`` texts of either label, chosen by a hash of their ids.
+    Long texts are among them as far as the mean length, counted over 50
+    texts at least, stays within ``mean_chars``."""
     marked = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    short = docs.where(F.length("text") <= most_chars).select("doc_id").join(marked, "doc_id")
+    lengths = docs.where("text is not null").select("doc_id", F.length("text").alias("chars")).join(marked, "doc_id")
     order = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = [short.where(F.col("toxic") == k).orderBy(*order).limit(each) for k in (0, 1)]
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").dropDuplicates(["doc_id"]).collect()
+    chosen = []
+    for k in (0, 1):
+        found = lengths.where(F.col("toxic") == k).orderBy(*order).limit(each).collect()
+        room = mean_chars * max(len(found), 50)
+        for r in sorted(found, key=lambda r: r.chars):
+            room -= r.chars
+            if room >= 0:
+                chosen.append((r.doc_id, k))
+    ids = docs.sparkSession.createDataFrame(chosen, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, toxic int")
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(ids.distinct()), "doc_id").dropDuplicates(["doc_id"]).collect()
     rows.sort(key=lambda r: r.doc_id)
     return [r.text for r in rows], [r.toxic for r in rows]
 

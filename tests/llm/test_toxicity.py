@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starloom.llm.toxicity import Network, score_documents
+from starloom.llm.toxicity import Network, score_documents, without_toxic_texts
 from starloom.llm.words import words
 
 
@@ -20,7 +20,9 @@ def test_gradients():
         s = net.scores(part)
         return -np.mean(labels * np.log(s) + (1 - labels) * np.log(1 - s))
 
+    in_slices = net.gradients(part, labels, at_once=3)
     for name, g in net.gradients(part, labels).items():
+        assert in_slices[name] == pytest.approx(g, rel=1e-3, abs=1e-6)
         at = np.unravel_index(np.argmax(abs(g)), g.shape)
         around = []
         start = net.p[name][at]
@@ -53,6 +55,25 @@ def test_held_out_accuracy(spark):
     assert len(tested) > 150 and np.mean([a == b for a, b in tested]) > 0.95
 
 
+@pytest.mark.parametrize("label", [0, 1, None])
+def test_long_texts_stay_without_both_labels(spark, label):
+    docs = spark.createDataFrame([(i, "some clean words " * 10**i) for i in range(6)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, label) for i in range(6)], "doc_id long, toxic int")
+    assert without_toxic_texts(docs, docs, labels).count() == 6
+
+
+def test_long_clean_texts_stay(spark):
+    """The marked word is made up for the test."""
+    rng = random.Random(6)
+    plain = ["".join(rng.choices("abcdefghij", k=rng.randrange(2, 8))) for _ in range(300)]
+    text = lambda n, *more: " ".join([*rng.choices(plain, k=n), *more])
+    rows = [(i, text(rng.randrange(5, 120), *["grumzo"] * (i % 3 == 0)), int(i % 3 == 0)) for i in range(600)]
+    rows += [(1000 + i, text(6000), 0) for i in range(20)] + [(2000 + i, text(8000), None) for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    kept = {r.doc_id for r in without_toxic_texts(docs.drop("toxic"), docs, docs.drop("text")).select("doc_id").collect()}
+    assert kept >= set(range(2000, 2010)) and len(kept & set(range(0, 600, 3))) < 10
+
+
 def test_no_rows_or_labels(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
