@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.components import components
@@ -136,7 +136,10 @@ def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
                 keep.append(100 * both >= percent * (len(left) + len(right) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    text = lambda c: docs.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
+    def text(c: str) -> DataFrame:
+        """Texts of the documents in column ``c`` of the pairs; no others travel."""
+        return docs.join(pairs.select(F.col(c).alias("doc_id")).distinct(), "doc_id", "left_semi").select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}"))
+
     return pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
@@ -196,14 +199,16 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     sets = max(1, docs.count() // 20)
     described = materialize(_described(docs, size, percent, sets), "shingle-sets")
     same = ["code_a", "code_b", "n_shingles"]
-    firsts = described.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
-    firsts = materialize(firsts, "distinct-sets")
-    alone = firsts.select(F.col("first").alias("doc_id"))
-    unique = described.join(alone, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    firsts = described.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    repeated = firsts.where("first != last").drop("last")
+    copies = described.select("doc_id", *same).join(repeated, same).where("doc_id != first").select("doc_id", "first").distinct()
+    copies = materialize(copies, "equal-sets")
+    unique = described.join(copies, "doc_id", "left_anti")
     facts = unique.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "sketch")
-    keyed = unique.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc")).repartition("key")  # one shuffle for both uses
-    shared = keyed.groupBy("key").agg(F.min("doc").alias("hub"), F.count("*").alias("times")).where("times > 1").drop("times")
-    met = materialize(keyed.join(shared, "key"), "shared-keys")
+    keyed = unique.select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc"))
+    by_key = Window.partitionBy("key")  # keys travel once; rows of shared ones are kept
+    met = keyed.withColumns({"hub": F.min("doc").over(by_key), "last": F.max("doc").over(by_key)}).where("hub != last")
+    met = materialize(met.select("key", "doc", "hub").distinct(), "shared-keys")
     pairs = met.where("doc != hub").select(F.col("hub").alias("a"), F.col("doc").alias("b")).distinct()
     pairs = materialize(_maybe_similar(pairs, facts, percent), "pairs")
     links = materialize(_similar(pairs, docs, size, percent), "links")
@@ -213,13 +218,13 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     held = [F.bit_xor(F.xxhash64("doc", F.lit(i))).alias(f"held_{i}") for i in (1, 2)]
     open_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"), *held).where("x != y")
     open_keys = open_keys.groupBy("size", "held_1", "held_2").agg(F.min("key").alias("key"))  # of keys with the same documents, one will do
-    left = _across(placed.join(open_keys.select("key", "size"), "key").join(facts, "doc"), percent)
+    left = materialize(_across(placed.join(open_keys.select("key", "size"), "key").join(facts, "doc"), percent), "pairs")
     more = _similar(left, docs, size, percent)
     found = components(links.union(more))
 
-    first = described.join(firsts, same, "left")
+    first = described.select("doc_id", "n_shingles").join(copies, "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
     return first.join(found.withColumnRenamed("node", "first"), "first", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")
     )
 
 
