@@ -6,7 +6,7 @@ import random
 import re
 from collections import defaultdict
 
-from starloom.llm.quality import judge_documents
+from starloom.llm.stock_lines import judge_documents
 
 
 def _counts(text: str | None) -> tuple[int, ...]:
