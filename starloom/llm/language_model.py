@@ -170,6 +170,7 @@ def score_documents(docs: DataFrame, training: Column, filter_bytes: int = 48 <<
     summary = counts.groupBy(is_pair.alias("pair"), step_of(F.col("n")).alias("step")).agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).collect()
     total = sum(r.n for r in summary if not r.pair)
     kinds = sum(r.kinds for r in summary if not r.pair)
+    single_outside = next(s for s in range(1, 99) if SCALE ** (s - 1) > 1)
     held = build_filter(counts.where(is_pair), {r.step: r.kinds for r in summary if r.pair}, filter_bytes)
     floor, model = held.floor, spark.sparkContext.broadcast(held)
     least, room = max((r.step for r in summary), default=0) + 1, frequent_words
@@ -201,7 +202,10 @@ def score_documents(docs: DataFrame, training: Column, filter_bytes: int = 48 <<
                 word = np.where(sure, count[at], np.nan) if len(frequent) else np.full(len(single), np.nan)
                 pair = model.value.counts(pairs)
                 if floor > 1:
-                    pair[pair == 0] = np.nan
+                    # A training text's own pair occurs; with only single ones
+                    # outside the filter, it occurs once.
+                    own = pc.fill_null(batch.column("trained").slice(part.first, texts), False).to_numpy(zero_copy_only=False)
+                    pair[pair == 0] = np.where(own[text[pair == 0]], 1.0, np.nan) if floor == single_outside else np.nan
                 past = np.concatenate([[0.0], word[:-1]])
                 past[part.offsets[:-1] + np.arange(texts)] = texts_learned
                 is_open = np.isnan(word + pair + past)

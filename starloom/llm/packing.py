@@ -30,6 +30,9 @@ from starloom.sources.storage import materialize
 #: How the byte-level vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A string that the vocabulary has as one token, and its id.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
+
 _RUN_OF_SPACE = re.compile(r"\s\s")
 
 
@@ -51,6 +54,10 @@ class _Ids(dict):
         return found
 
     def of(self, text: str) -> bytes:
+        if END_OF_TEXT in text:
+            return np.asarray([END_OF_TEXT_ID], dtype="<u4").tobytes().join([self.of(part) for part in text.split(END_OF_TEXT)])
+        if not text:
+            return b""
         if _RUN_OF_SPACE.search(text):
             return np.asarray(self.encode(text), dtype="<u4").tobytes()
         first, *rest = text.split(" ")

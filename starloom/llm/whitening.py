@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.vectors import matrix
+from starloom.llm.vectors import matrix, summed
 
 STEPS = 64  # entries are kept in 64ths
 ZERO = 1_000_000
@@ -105,25 +105,9 @@ def whole_vectors(vectors: DataFrame, vector: str) -> DataFrame:
 
 
 def _summed(rows: DataFrame, vector: str, products: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Sum over all rows of a small matrix that is made of several rows.
-
-    Tasks' matrices are added in groups first, so no task gets all of them."""
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for lo in range(0, batch.num_rows, 4096):
-                found = products(in_steps(batch.column(0).slice(lo, 4096)))
-                total = found if total is None else total + found
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total.tolist())], ["line", "sums"])
-
-    def add(key: tuple, part: pa.Table) -> pa.Table:
-        return pa.table({"line": [key[0]], "sums": [matrix(part["sums"]).sum(axis=0).tolist()]})
-
-    kind = "line bigint, sums array<double>"
-    parts = rows.select(vector).mapInArrow(gather, kind).withColumn("deal", F.spark_partition_id() % 64)
-    lines = parts.groupBy("line", "deal").applyInArrow(add, kind).groupBy("line").applyInArrow(add, kind).toArrow().sort_by("line")
-    return matrix(lines["sums"])
+    """Sum over all rows of a small matrix that is made of several rows."""
+    parts = lambda batch: (products(in_steps(batch.column(0).slice(lo, 4096))) for lo in range(0, batch.num_rows, 4096))
+    return summed(rows.select(vector), parts)
 
 
 def whiten(vectors: DataFrame, vector: str, components: int = 32) -> DataFrame:

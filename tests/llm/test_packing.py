@@ -46,8 +46,7 @@ def test_round_trip(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = [None, "", " ", "one", " two  three\n\n four ", "don't stop", "é ß   日本 \U0001f600", "a b " * 90, "word " * 64, "one", "<|endoftext|> x"]
+    texts = [None, "", " ", "one", " two  three\n\n four ", "don't stop", "é ß   日本 \U0001f600", "a b " * 90, "word " * 64, "one", "<|endoftext|> x", "a <|endoftext|><|endoftext|>  b<|endoftext", "long " * 100_000]
     rows = [(i, t, "extra", 7) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, piece string, length int")
     got = pack_documents(docs, length=64).collect()

@@ -59,3 +59,10 @@ def test_formats_and_links(spark):
 def test_check_sum(spark):
     row = spark.range(1).select(check_sum(F.lit("4111111111111111")).alias("a"), check_sum(F.lit("4111111111111112")).alias("b")).first()
     assert row.a % 10 == 0 and row.b % 10 == 1
+
+
+def test_very_long_spans(spark):
+    long = ["a@" + "x." * 20_000 + "y", "a" * 50_000 + "@x.org", "1" * 50_000, "1-" * 30_000, "+1" + " 23" * 30_000, "1." * 30_000, "@" * 50_000]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(long)], "doc_id long, text string")
+    rows = replace_personal_data(df, "k").orderBy("doc_id").collect()
+    assert [len(r.text) for r in rows] == [len(t) for t in long] and rows[0].text.endswith("x.y")
