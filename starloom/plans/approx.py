@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.star import model_star
+from starloom.sources.storage import materialize
 
 
 def distinct_customers_by_month(fact: DataFrame, dim_date: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -72,3 +73,46 @@ def sample_lines(fact_orders: DataFrame, dim_product: DataFrame, rate: float = S
 def sample_order_lines_by_line(spark: SparkSession, raw_root: str) -> DataFrame:
     star = model_star(spark, raw_root)
     return sample_lines(star.fact_orders, star.dim_product)
+
+
+def daily_customers(fact: DataFrame, precision: int = 14) -> DataFrame:
+    """One sketch of the distinct customers per order date.  With 2**14 cells
+    its estimates are off by less than 1% as a rule, however many days are
+    merged; a day's sketch takes 16 KB at most."""
+    dated = fact.where("order_date is not null")
+    return dated.groupBy("order_date").agg(F.hll_sketch_agg("customer_key", precision).alias("customers"))
+
+
+def customers_between_months(daily: DataFrame) -> DataFrame:
+    """Estimated distinct customers of every range of months that the stored
+    ``daily`` sketches span.
+
+    Merging a sketch twice changes nothing, so a range is the merger of two
+    overlapping spans whose length is a power of two.  Only these spans are
+    built, each from two of half its length."""
+    month = F.trunc("order_date", "month")
+    at = lambda day: F.year(day) * 12 + F.month(day) - 1
+    found = daily.groupBy(at(month).alias("m")).agg(F.hll_union_agg("customers").alias("s"))
+    first, last = found.agg(F.min("m"), F.max("m")).first()
+    every = found.sparkSession.range(first or 0, (last or 0) + 1 if first is not None else 0).select(F.col("id").cast("int").alias("m"))
+    either = F.coalesce(F.hll_union("s", "t"), "s", "t")
+    spans = [every.join(found, "m", "left")]
+    while first is not None and 2 ** len(spans) <= last - first + 1:
+        after = spans[-1].select((F.col("m") - 2 ** (len(spans) - 1)).alias("m"), F.col("s").alias("t"))
+        spans.append(materialize(spans[-1].join(after, "m").select("m", either.alias("s")), "month-spans"))
+    table = None
+    for k, span in enumerate(spans):
+        part = span.select(F.lit(k).alias("k"), "m", "s")
+        table = part if table is None else table.union(part)
+    ranges = every.select(F.col("m").alias("a")).join(every.select(F.col("m").alias("b")), F.col("a") <= F.col("b"))
+    ranges = ranges.withColumn("k", F.floor(F.log2(F.col("b") - F.col("a") + 1.5)).cast("int"))  # one row per pair of months
+    ends = ranges.withColumn("c", F.col("b") + 1 - F.pow(F.lit(2), "k").cast("int"))
+    merged = ends.join(table.select("k", F.col("m").alias("a"), "s"), ["k", "a"]).join(table.select("k", F.col("m").alias("c"), F.col("s").alias("t")), ["k", "c"])
+    day = lambda m: F.make_date(F.floor(F.col(m) / 12).cast("int"), F.col(m) % 12 + 1, F.lit(1))
+    count = F.coalesce(F.hll_sketch_estimate(either), F.lit(0)).cast("double")
+    return merged.select(day("a").alias("first_month"), day("b").alias("last_month"), count.alias("approx_customers"))
+
+
+def approx_customers_any_period(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Customers of any range of months, from summaries stored per day."""
+    return customers_between_months(materialize(daily_customers(model_star(spark, raw_root).fact_rows), "daily-customers"))

@@ -45,23 +45,31 @@ def customer_history_scd2(spark: SparkSession, raw_root: str) -> DataFrame:
     return customer_versions(read_raw(spark, raw_root, "customer_extracts"))
 
 
-def credited_revenue(fact: DataFrame, dim_customer: DataFrame, versions: DataFrame) -> DataFrame:
-    """Yearly revenue per sales rep: of customers who had the rep on the order
-    date, and of those who have the rep today.
+def with_version(rows: DataFrame, versions: DataFrame, attributes: dict[str, str]) -> DataFrame:
+    """``rows`` (``customerNumber``, ``order_date``) with some ``attributes`` of
+    the customer on that date, under the given names.
 
-    Orders before a customer's first version take that version; orders while a
-    customer has none are credited to no rep (NULL)."""
-    daily = fact.groupBy("customer_key", "order_date").agg(F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("revenue"))
-    today = dim_customer.select("customer_key", "customerNumber", F.col("salesRepEmployeeNumber").alias("today"))
+    Dates before a customer's first version take that version; while a
+    customer has none, attributes are NULL."""
     then = versions.select(
         F.col("customerNumber").alias("_number"),
         F.when(F.col("version") > 1, F.col("valid_from")).alias("_from"),
         F.col("valid_to").alias("_to"),
-        F.col("salesRepEmployeeNumber").alias("then"),
+        *[F.col(c).alias(name) for c, name in attributes.items()],
     )
     day = F.col("order_date")
     valid = (F.col("_from").isNull() | (F.col("_from") <= day)) & (F.col("_to").isNull() | (F.col("_to") > day))
-    sales = daily.join(today, "customer_key").join(then, (F.col("customerNumber") == F.col("_number")) & valid, "left")
+    return rows.join(then, (F.col("customerNumber") == F.col("_number")) & valid, "left").drop("_number", "_from", "_to")
+
+
+def credited_revenue(fact: DataFrame, dim_customer: DataFrame, versions: DataFrame) -> DataFrame:
+    """Yearly revenue per sales rep: of customers who had the rep on the order
+    date, and of those who have the rep today.
+
+    Orders while a customer has no version are credited to no rep (NULL)."""
+    daily = fact.groupBy("customer_key", "order_date").agg(F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("revenue"))
+    today = dim_customer.select("customer_key", "customerNumber", F.col("salesRepEmployeeNumber").alias("today"))
+    sales = with_version(daily.join(today, "customer_key"), versions, {"salesRepEmployeeNumber": "then"})
     credit = lambda rep, at_sale, now: F.struct(F.col(rep).alias("rep"), at_sale.alias("at_sale"), now.alias("now"))
     both = F.array(credit("then", F.col("revenue"), F.lit(0.0)), credit("today", F.lit(0.0), F.col("revenue")))
     rows = sales.select(F.year("order_date").alias("year"), F.explode(both).alias("c"))
@@ -73,3 +81,34 @@ def credited_revenue(fact: DataFrame, dim_customer: DataFrame, versions: DataFra
 def rep_revenue_at_time_of_sale(spark: SparkSession, raw_root: str) -> DataFrame:
     star = model_star(spark, raw_root)
     return credited_revenue(star.fact_rows, star.dim_customer, customer_history_scd2(spark, raw_root))
+
+
+def extract_changes(extracts: DataFrame) -> DataFrame:
+    """Customers that are new, gone or changed in each extract against the one
+    before: ``loaddate, customerNumber, change, changed_columns``.
+
+    Cleaned attributes are compared, so spaces and case don't count.  All
+    extracts are compared in one pass: a customer's rows stand side by side,
+    and a gap between them means gone, then new."""
+    attrs = DIM_CUSTOMER_COLUMNS[2:]
+    by_date, own = Window.orderBy("loaddate"), Window.partitionBy("customerNumber").orderBy("loaddate")
+    loads = extracts.select("loaddate").distinct().select(
+        "loaddate", F.lag("loaddate").over(by_date).alias("_before"), F.lead("loaddate").over(by_date).alias("_after")
+    )
+    rows = customer_snapshots(extracts).select("loaddate", "customerNumber", F.struct(*attrs).alias("_now"))
+    rows = rows.withColumns({"_last": F.lag("loaddate").over(own), "_next": F.lead("loaddate").over(own), "_then": F.lag("_now").over(own)})
+    rows = rows.join(loads, "loaddate")
+    differs = [F.when(~F.col(f"_now.{c}").eqNullSafe(F.col(f"_then.{c}")), F.lit(c)) for c in sorted(attrs)]
+    changed = F.filter(F.array(*differs), lambda c: c.isNotNull())
+    event = lambda load, change, columns: F.struct(load.alias("loaddate"), F.lit(change).alias("change"), columns.alias("changed_columns"))
+    none = F.lit(None).cast("array<string>")
+    stayed = F.col("_last").eqNullSafe(F.col("_before"))
+    here = F.when(~stayed, event(F.col("loaddate"), "new", none)).when(F.size(changed) > 0, event(F.col("loaddate"), "changed", changed))
+    here = F.when(F.col("_before").isNotNull(), here)
+    left = F.when(F.col("_after").isNotNull() & ~F.col("_next").eqNullSafe(F.col("_after")), event(F.col("_after"), "gone", none))
+    events = rows.select("customerNumber", F.explode(F.array(here, left)).alias("e")).where("e is not null")
+    return events.select("e.loaddate", "customerNumber", "e.change", "e.changed_columns")
+
+
+def customer_extract_changes(spark: SparkSession, raw_root: str) -> DataFrame:
+    return extract_changes(read_raw(spark, raw_root, "customer_extracts"))

@@ -50,6 +50,12 @@ def materialize(df, purpose: str):
     return spark.read.schema(df.schema).parquet(path)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to its end."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
 def _version_names(spark: SparkSession, path: str, complete: str = "") -> list[str]:
     """Version folders under ``path``, oldest first; with ``complete``, only
     those that hold this file."""

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from starloom.plans.history import credited_revenue, customer_snapshots, customer_versions
+from starloom.plans.history import credited_revenue, customer_snapshots, customer_versions, extract_changes
 from starloom.plans.incremental import merge_history, merge_warehouse
 from starloom.sources.parquet import read_raw
 from tests.test_golden import RAW, raw_frames
@@ -79,3 +79,23 @@ def test_extracts_one_by_one_give_the_same_versions(spark, sf001, scratch):
         merged = merge_history(spark, scratch, snapshots.where(F.col("loaddate") == F.lit(day)).drop("loaddate"), "customerNumber", day)
     rows = lambda df: sorted(map(str, df.select(merged.columns).collect()))
     assert rows(merged) == rows(customer_versions(extracts))
+
+
+def test_extract_changes(spark):
+    # Made-up extracts: customer 1 moves, 2 misses a load, 3 is only padded, 4 comes last, 5 leaves.
+    loads = [D(f"{y}-01-01") for y in (2021, 2022, 2023)]
+    rows = [(1, "a", "Rome", 5.0, loads[0]), (1, "a", "Oslo", None, loads[1]), (1, "a", "Oslo", None, loads[2])]
+    rows += [(2, "b", None, 1.0, loads[0]), (2, "b", None, 1.0, loads[2]), (4, "d", "Bonn", 1.0, loads[2]), (5, "e", "Bern", 1.0, loads[0])]
+    rows += [(3, name, "Graz", 1.0, day) for name, day in zip(("c", " C ", "c"), loads)]
+    extracts = spark.createDataFrame(rows, "customernumber long, customername string, city string, creditlimit double, loaddate date")
+    for c in "contactlastname contactfirstname phone addressline1 addressline2 state postalcode country".split():
+        extracts = extracts.withColumn(c, F.lit(None).cast("string"))
+    extracts = extracts.withColumn("salesrepemployeenumber", F.lit(None).cast("double"))
+    got = {tuple(r) if r.changed_columns is None else (*r[:3], ",".join(r.changed_columns)) for r in extract_changes(extracts).collect()}
+    assert got == {
+        (loads[1], 1, "changed", "city_clean,creditLimit"),
+        (loads[1], 2, "gone", None),
+        (loads[2], 2, "new", None),
+        (loads[2], 4, "new", None),
+        (loads[1], 5, "gone", None),
+    }
