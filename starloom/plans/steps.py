@@ -164,7 +164,7 @@ def lookup_payment_customer(spark: SparkSession, root: str) -> DataFrame:
 def join_sales_keyed(spark: SparkSession, root: str) -> DataFrame:
     """Raw headers, lines, the stored sparse customer dimension and
     products, joined on their keys (before the fact projection)."""
-    dim, _ = notebook.write_notebook_star(spark, root, fresh_folder(spark, "notebook"))
+    dim = notebook.write_sparse_customers(spark, root, fresh_folder(spark, "notebook"))
     headers = _raw(spark, root, "order_headers").withColumnRenamed("customernumber", "customer_id")
     return lookups.denormalize(
         headers, [(_raw(spark, root, "order_details"), "ordernumber"), (dim, "customer_id"), (_raw(spark, root, "products"), "productcode")]

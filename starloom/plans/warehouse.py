@@ -101,17 +101,19 @@ def write_warehouse(
     modelled: dict[str, int] = {}
     schemas: dict[str, T.StructType] = {}
 
-    def write(name: str, df: DataFrame) -> DataFrame:
-        path = table_path(warehouse_root, name)
+    def write(name: str, df: DataFrame) -> None:
         schemas[name] = stored_schema(name, df.schema)
-        modelled[name] = _write_observed(df, path, name, overwrite)
-        return read_table(spark, path, schemas[name])
-
-    dim_customer = write("dim_customer", build_dim_customer(clean["customers"], stored.get("dim_customer")))
-    dim_product = write("dim_product", build_dim_product(clean["products"], clean["product_lines"], stored.get("dim_product")))
-    dim_office = write("dim_office", build_dim_office(clean["offices"], stored.get("dim_office")))
-    dim_employee = write("dim_employee", build_dim_employee(clean["employees"], dim_office, stored.get("dim_employee")))
-    dim_date = write("dim_date", build_dim_date(clean["order_headers"], stored.get("dim_date")))
+        modelled[name] = _write_observed(df, table_path(warehouse_root, name), name, overwrite)
+
+    def write_dimension(name: str, df: DataFrame) -> DataFrame:
+        write(name, df)
+        return read_table(spark, table_path(warehouse_root, name), schemas[name])
+
+    dim_customer = write_dimension("dim_customer", build_dim_customer(clean["customers"], stored.get("dim_customer")))
+    dim_product = write_dimension("dim_product", build_dim_product(clean["products"], clean["product_lines"], stored.get("dim_product")))
+    dim_office = write_dimension("dim_office", build_dim_office(clean["offices"], stored.get("dim_office")))
+    dim_employee = write_dimension("dim_employee", build_dim_employee(clean["employees"], dim_office, stored.get("dim_employee")))
+    dim_date = write_dimension("dim_date", build_dim_date(clean["order_headers"], stored.get("dim_date")))
     write(
         "fact_orders",
         build_fact_orders(
