@@ -30,6 +30,8 @@ from starloom.sources.storage import materialize
 END = np.uint64(0x5D0F_1D2C_77A1_93E6)
 #: Counts are known to within this factor.
 SCALE = 1.5
+#: The scale's step for a count of 2.
+TWICE = 2
 SEGMENT_BITS = 1 << 23
 PROBES = 5
 #: Shares that a pair's own frequency may get in a word's probability, and the
@@ -99,8 +101,9 @@ class CountFilter:
 
 def build_filter(counts: DataFrame, steps: dict[int, int], most_bytes: int, bits_per_key: int = 10) -> CountFilter:
     """Fill a filter from ``code`` and ``n``; ``steps`` has the number of
-    pairs by step and decides how many of the rarest must stay out."""
-    floor = 1
+    pairs by step and decides how many of the rarest must stay out.  Those
+    that occur once always do."""
+    floor = TWICE
     keys = lambda floor: sum(n * (s - floor + 1) for s, n in steps.items() if s >= floor)
     while keys(floor) * bits_per_key > most_bytes * 8:
         floor += 1
@@ -170,7 +173,6 @@ def score_documents(docs: DataFrame, training: Column, filter_bytes: int = 48 <<
     summary = counts.groupBy(is_pair.alias("pair"), step_of(F.col("n")).alias("step")).agg(F.count("*").alias("kinds"), F.sum("n").alias("n")).collect()
     total = sum(r.n for r in summary if not r.pair)
     kinds = sum(r.kinds for r in summary if not r.pair)
-    single_outside = next(s for s in range(1, 99) if SCALE ** (s - 1) > 1)
     held = build_filter(counts.where(is_pair), {r.step: r.kinds for r in summary if r.pair}, filter_bytes)
     floor, model = held.floor, spark.sparkContext.broadcast(held)
     least, room = max((r.step for r in summary), default=0) + 1, frequent_words
@@ -201,11 +203,10 @@ def score_documents(docs: DataFrame, training: Column, filter_bytes: int = 48 <<
                 sure = frequent[at] == single if len(frequent) else np.zeros(len(single), bool)
                 word = np.where(sure, count[at], np.nan) if len(frequent) else np.full(len(single), np.nan)
                 pair = model.value.counts(pairs)
-                if floor > 1:
-                    # A training text's own pair occurs; with only single ones
-                    # outside the filter, it occurs once.
-                    own = pc.fill_null(batch.column("trained").slice(part.first, texts), False).to_numpy(zero_copy_only=False)
-                    pair[pair == 0] = np.where(own[text[pair == 0]], 1.0, np.nan) if floor == single_outside else np.nan
+                # A training text's own pair occurs; with only single ones
+                # outside the filter, it occurs once.
+                own = pc.fill_null(batch.column("trained").slice(part.first, texts), False).to_numpy(zero_copy_only=False)
+                pair[pair == 0] = np.where(own[text[pair == 0]], 1.0, np.nan) if floor == TWICE else np.nan
                 past = np.concatenate([[0.0], word[:-1]])
                 past[part.offsets[:-1] + np.arange(texts)] = texts_learned
                 is_open = np.isnan(word + pair + past)
