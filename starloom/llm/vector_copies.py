@@ -1,8 +1,8 @@
 """Group nearly equal vectors by counting collisions of projections.
 
-Vectors are projected on many random lines.  Two vectors collide on a line
-when the second lies in a window around the first; near vectors do so on
-most lines, others on few.  The window and the least number of collisions
+Vectors are projected on many random lines and sorted along each.  Two
+vectors collide on a line when the second lies in a window around the first;
+near vectors do so on most lines, others on few.  The window and the least number of collisions
 are set so that a pair at the wanted similarity is missed with a chance of
 ``MISSED``.  Pairs that pass are multiplied in double precision.
 
@@ -24,12 +24,10 @@ from starloom.llm.components import components
 from starloom.llm.vectors import matrix, with_dimension
 from starloom.sources.storage import materialize
 
-LINES = 48
+LINES = 40
 MISSED = 1e-7
 #: Half a window, in units of the distance of two vectors at the threshold.
-REACH = 2.0
-#: Half a window in steps of the 8-bit scale that projections are put on.
-STEPS = 15
+REACH = 1.5
 
 
 def least_collisions(lines: int = LINES, reach: float = REACH, missed: float = MISSED) -> int:
@@ -44,28 +42,26 @@ def least_collisions(lines: int = LINES, reach: float = REACH, missed: float = M
     return lines
 
 
-def positions(unit: np.ndarray, similarity: float) -> np.ndarray:
-    """Projections of unit vectors, one row per line, in steps modulo 256:
-    far apart values may seem near, near ones never far."""
-    lines = np.random.default_rng(11).normal(size=(unit.shape[1], LINES))
-    distance = math.sqrt(2 - 2 * similarity)
-    return np.floor(unit @ lines * (STEPS / (REACH * distance))).astype(np.int64).astype(np.uint8).T.copy()
+def close_pairs(left: np.ndarray, right: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of pairs of rows with at least the cosine ``similarity``.
 
-
-def close_pairs(left: np.ndarray, right: np.ndarray, similarity: float, at_once: int = 256) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of pairs of rows with at least the cosine ``similarity``."""
+    The rows of ``right`` are sorted along every line; what lies in the
+    windows around a row of ``left`` is a run of each order."""
     units = [m / np.linalg.norm(m, axis=1, keepdims=True) for m in (left, right)]
-    a, b = (positions(u, similarity) for u in units)
+    lines = np.random.default_rng(11).normal(size=(left.shape[1], LINES))
+    centres, others = ((u @ lines).T for u in units)
+    half = REACH * math.sqrt(2 - 2 * similarity)
+    orders = np.argsort(others, axis=1)
+    places = [line[order] for line, order in zip(others, orders)]
+    starts = np.stack([np.searchsorted(x, c - half) for x, c in zip(places, centres)], axis=1).tolist()
+    ends = np.stack([np.searchsorted(x, c + half, "right") for x, c in zip(places, centres)], axis=1).tolist()
     least, found = least_collisions(), []
-    for lo in range(0, len(left), at_once):
-        hits = np.zeros((len(a[0][lo : lo + at_once]), len(right)), np.uint8)
-        for x, y in zip(a[:, lo : lo + at_once], b):
-            hits += (x[:, None] - y[None, :] + np.uint8(STEPS + 1)) <= 2 * STEPS + 2
-        i, j = np.nonzero(hits >= least)
-        product = np.einsum("ij,ij->i", left[lo : lo + at_once][i], right[j])
-        lengths = np.linalg.norm(left[lo : lo + at_once], axis=1)[i] * np.linalg.norm(right, axis=1)[j]
-        near = product / lengths >= similarity
-        found.append(np.stack([i[near] + lo, j[near]]))
+    for i, windows in enumerate(zip(starts, ends)):
+        hits = np.bincount(np.concatenate([order[lo:hi] for order, lo, hi in zip(orders, *windows)]), minlength=len(right))
+        j = np.flatnonzero(hits >= least)
+        cosine = right[j] @ left[i] / (np.linalg.norm(right[j], axis=1) * np.linalg.norm(left[i]))
+        j = j[cosine >= similarity]
+        found.append(np.stack([np.full(len(j), i), j]))
     return tuple(np.concatenate(found, axis=1))
 
 

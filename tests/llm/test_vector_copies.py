@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from starloom.llm.vector_copies import linked_vectors
+from starloom.llm.vector_copies import close_pairs, linked_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, n_links int, first string"
 
@@ -37,3 +37,11 @@ def test_against_brute_force(spark, block):
 
 def test_no_rows(spark):
     assert linked_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_windows_on_sorted_lines_find_all_near_pairs():
+    rng = np.random.default_rng(8)
+    rows = rng.normal(size=(40, 64))[rng.integers(40, size=1500)] + 0.2 * rng.normal(size=(1500, 64))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    got = close_pairs(rows[:700], rows[700:], 0.93)
+    assert set(zip(*map(np.ndarray.tolist, got))) == set(zip(*map(np.ndarray.tolist, np.nonzero(unit[:700] @ unit[700:].T >= 0.93))))
