@@ -2,7 +2,7 @@
 
 Both helpers loop on the driver over whole DataFrames (one join and one
 aggregate per round, never per row) and cut lineage every round with a
-table or checkpoint in the session's shared checkpoint folder, so the plan
+table in the session's shared checkpoint folder, so the plan
 stays small and a lost executor recomputes one round at most.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.storage import materialize, shared_root
+from starloom.sources.storage import materialize
 
 
 def group_components(members: DataFrame, node: str, group: str) -> DataFrame:
@@ -25,7 +25,6 @@ def group_components(members: DataFrame, node: str, group: str) -> DataFrame:
     halves the length of chains; rounds end when no label changes.  A group
     is never expanded into all its pairs.
     """
-    shared_root(members.sparkSession)
     pairs = members.select(F.col(node).alias("_n"), F.col(group).alias("_g")).distinct()
     pairs = materialize(pairs, "memberships")
     labels = pairs.select("_n", F.col("_n").alias("_l")).distinct()
@@ -55,18 +54,17 @@ def walk_up(parents: DataFrame, node: str, parent: str) -> DataFrame:
     appears, as the last step) and never visits a node twice, so a cycle
     ends when it comes back to a visited node.
     """
-    shared_root(parents.sparkSession)
     links = parents.select(F.col(node).alias("_n"), F.col(parent).alias("_p")).where(F.col("_p").isNotNull())
-    frontier = links.where(F.col("_n") != F.col("_p")).select(
+    first = links.where(F.col("_n") != F.col("_p")).select(
         F.col("_n").alias("_start"),
         F.col("_p").alias("_at"),
         F.lit(1).alias("_depth"),
         F.array(F.col("_n")).alias("_seen"),
-    ).checkpoint()
+    )
+    frontier = materialize(first, "walk")
     steps = [frontier.select("_start", "_at", "_depth")]
-    depth = 1
     while True:
-        nxt = (
+        onward = (
             frontier.join(links, F.col("_at") == F.col("_n"))
             .select(
                 "_start",
@@ -76,13 +74,11 @@ def walk_up(parents: DataFrame, node: str, parent: str) -> DataFrame:
             )
             .where(~F.array_contains(F.col("_seen"), F.col("_next")))
             .select("_start", F.col("_next").alias("_at"), "_depth", "_seen")
-            .checkpoint()
         )
-        if nxt.limit(1).count() == 0:
+        frontier = materialize(onward, "walk")
+        if frontier.isEmpty():
             break
-        steps.append(nxt.select("_start", "_at", "_depth"))
-        frontier = nxt
-        depth += 1
+        steps.append(frontier.select("_start", "_at", "_depth"))
     out = steps[0]
     for s in steps[1:]:
         out = out.unionByName(s)

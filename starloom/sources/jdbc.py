@@ -52,18 +52,17 @@ def read_jdbc(
     properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read every row of ``table``, in ``slices`` parallel range queries on
-    ``split_column`` when given.  Bounds only shape the slices."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    if split_column is not None and slices and slices > 1:
-        reader = (
-            reader.option("partitionColumn", split_column)
-            .option("lowerBound", str(lower if lower is not None else 0))
-            .option("upperBound", str(upper if upper is not None else 1))
-            .option("numPartitions", str(slices))
-        )
-    return reader.load()
+    ``split_column`` when given.  Bounds only shape the slices; those not
+    given are the column's least and greatest value, asked of the database."""
+    reader = spark.read.format("jdbc").option("url", url).options(**(properties or {}))
+    sliced = split_column is not None and slices is not None and slices > 1
+    if sliced and (lower is None or upper is None):
+        ends = reader.option("query", f"SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {table}").load().first()
+        lower, upper = (given if given is not None else found for given, found in zip((lower, upper), ends))
+        reader = spark.read.format("jdbc").option("url", url).options(**(properties or {}))
+    if sliced and lower is not None and upper is not None and lower < upper:
+        reader = reader.options(partitionColumn=split_column, lowerBound=str(lower), upperBound=str(upper), numPartitions=str(slices))
+    return reader.option("dbtable", table).load()
 
 
 def list_tables(spark: SparkSession, url: str, schema: str, dialect: str, properties: Mapping[str, str] | None = None) -> list[str]:

@@ -35,14 +35,14 @@ def test_quarantine_and_kept_rows_cover_every_raw_row(spark, sf01):
     star = build_star(clean)
     rejected = quality.rejected_rows(raw, clean, star.dim_customer, star.dim_product)
     counts = {r["table_name"]: r["n"] for r in rejected.groupBy("table_name").agg(F.sum("copies").alias("n")).collect()}
-    # lines kept: distinct raw lines that produce at least one fact row
-    fact_lines = star.fact_rows.select(F.col("orderNumber").alias("ordernumber"), F.col("orderLineNumber").alias("orderlinenumber")).distinct()
+    # a raw line is kept if a fact row has its order, number, product, quantity and price
+    fact = star.fact_rows.join(star.dim_product.select("product_key", "productCode"), "product_key")
+    same = {"ordernumber": "orderNumber", "orderlinenumber": "orderLineNumber", "productcode": "productCode", "quantityordered": "quantity_ordered", "priceeach": "product_price"}
+    fact_lines = fact.select(*[F.col(c).alias(f"kept_{r}") for r, c in same.items()]).distinct()
     details = raw["order_details"]
-    kept = details.join(fact_lines, ["ordernumber", "orderlinenumber"], "left_semi")
-    rejected_lines = counts.get("order_details", 0)
-    # every raw line is either rejected (with its copies) or has a key pair that reached the fact
-    assert rejected_lines + kept.count() >= details.count()
-    assert counts.get("order_details", 0) <= details.count()
+    equal = [details[r].eqNullSafe(fact_lines[f"kept_{r}"]) for r in same]
+    kept = details.join(fact_lines, equal, "left_semi")
+    assert counts.get("order_details", 0) + kept.count() == details.count()
     for table in ("customers", "employees", "offices", "products", "product_lines", "order_headers"):
         nulls = raw[table].where(F.col(quality.REQUIRED_RAW[table][0]).isNull()).count()
         assert counts.get(table, 0) == nulls
