@@ -45,8 +45,10 @@ from starloom.plans.star import (
     build_fact_orders,
     build_fact_payments,
     enrich_products,
+    model_star,
 )
 from starloom.plans.validation import require_raw_columns
+from starloom.sources.clustered import file_ranges, write_clustered
 from starloom.sources.parquet import RAW_FILE, read_raw_tables, read_table, write_partitioned, write_table
 from starloom.sources.schemas import PARTITION_COLUMNS, RAW_TABLES, WAREHOUSE_SCHEMAS, stored_schema
 from starloom.sources.storage import fresh_folder, materialize
@@ -219,6 +221,15 @@ def read_fact_orders(
     return df
 
 
+def cluster_fact_orders(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Store order-line facts for readers that pick customers or products, and
+    show which of either each file holds.  The fact by date serves the rest."""
+    path = f"{fresh_folder(spark, 'warehouse')}/fact_orders_by_customer_and_product"
+    keys = ["customer_key", "product_key"]
+    write_clustered(model_star(spark, raw_root).fact_orders, path, keys)
+    return file_ranges(spark.read.parquet(path), keys)
+
+
 def read_warehouse_table(spark: SparkSession, raw_root: str) -> DataFrame:
     """Write ``fact_orders`` as the warehouse build does and read it back
     with its declared schema and column order."""
