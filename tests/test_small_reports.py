@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starloom.plans import approx, basket
+from starloom.plans import approx, basket, models, quality, revenue, staff, validation
+from starloom.plans.customers import rfm_scores
+from starloom.plans.incremental import merge_dimension
+from starloom.plans.warehouse import refresh_fact_orders, write_fact_orders
+from starloom.sources.schemas import RAW_SCHEMAS, WAREHOUSE_SCHEMAS
+from starloom.streaming import order_lines as streams
 
 PRODUCTS = "product_key long, productCode string, product_line string"
 
@@ -43,3 +50,109 @@ def test_sample_is_the_same_however_rows_are_dealt(spark):
     rows = spark.range(100_000).select(F.col("id").alias("fact_order_key"), F.lit(dt.date(2024, 1, 1)).alias("order_date"), F.col("id").alias("orderNumber"), (F.col("id") % 3 + 1).alias("product_key"), F.lit(1.0).alias("sales_amount"))
     once, again = ({r.fact_order_key for r in approx.sample_lines(r, products(spark)).collect()} for r in (rows, rows.repartition(5)))
     assert once == again and 850 < len(once) < 1150
+
+
+def test_customer_scores_rank_all_customers(spark):
+    customers = spark.createDataFrame([(k, 100 + k) for k in range(1, 7)], "customer_key long, customerNumber long")
+    day = lambda d: dt.date(2024, 1, d)
+    rows = [(1, day(1), 1, 5.0), (2, day(2), 2, 50.0), (3, day(3), 3, 7.0), (3, day(31), 4, 1.0), (4, day(31), 5, None), (5, day(5), 6, 9.0), (5, day(5), 6, 9.0)]
+    fact = spark.createDataFrame(rows, "customer_key long, order_date date, orderNumber long, sales_amount double")
+    got = {r.customerNumber: tuple(r)[1:] for r in rfm_scores(fact, customers).collect()}
+    assert got == {
+        101: (30, 1, 5.0, 1, 1, 2),
+        102: (29, 1, 50.0, 2, 2, 5),
+        103: (0, 2, 8.0, 4, 5, 3),
+        104: (0, 1, 0.0, 5, 3, 1),
+        105: (26, 1, 18.0, 3, 4, 4),
+    }
+
+
+def test_price_lines_need_two_list_prices(spark):
+    dim = spark.createDataFrame([(1, "CARS", 10.0), (2, "CARS", 20.0), (3, "SHIPS", 5.0), (4, "TRAINS", 1.0), (5, "TRAINS", 2.0), (6, "CARS", None)], "product_key long, product_line string, MSRP double")
+    prices = [(1, 9.0), (2, 17.0), (2, None), (3, 4.0), (3, 5.0), (4, 3.0), (5, 3.0), (6, 99.0)]
+    got = {r.product_line: tuple(r)[1:] for r in revenue.line_price_regression(spark.createDataFrame(prices, "product_key long, product_price double"), dim).collect()}
+    assert got["CARS"] == pytest.approx((2, 0.8, 1.0, 1.0))
+    assert got["SHIPS"] == (2, None, None, None)
+    assert got["TRAINS"][:3] == pytest.approx((2, 0.0, 3.0)) and got["TRAINS"][3] is None
+
+
+def test_team_revenue_adds_up_everyone_below(spark):
+    staff_rows = spark.createDataFrame([(1, None), (2, 1.0), (3, 2.0), (4, 2.0), (5, None)], "employeeNumber long, reportsTo double")
+    dim = spark.createDataFrame([(10 + n, n) for n in range(1, 6)], "employee_key long, employeeNumber long")
+    fact = spark.createDataFrame([(12, 5.0), (13, 7.0), (13, 1.0), (None, 100.0), (14, None)], "employee_key long, sales_amount double")
+    got = {tuple(r) for r in staff.team_revenue(staff.reporting_chain(staff_rows), fact, dim).collect()}
+    assert got == {(1, 0.0, 3, 13.0), (2, 5.0, 2, 13.0), (3, 8.0, 0, 8.0), (4, 0.0, 0, 0.0), (5, 0.0, 0, 0.0)}
+
+
+def test_key_integrity_counts_null_unknown_and_repeated_keys(spark):
+    frame = lambda columns, *rows: spark.createDataFrame(list(rows), ", ".join(f"{c} long" for c in columns.split()))
+    tables = {
+        "dim_customer": frame("customer_key", (1,), (2,), (2,)),
+        "dim_product": frame("product_key", (1,)),
+        "dim_office": frame("office_key", (1,)),
+        "dim_date": frame("date_key", (1,)),
+        "dim_employee": frame("employee_key office_key", (1, None), (2, 1), (3, 8)),
+        "fact_orders": frame("fact_order_key customer_key product_key employee_key date_key", (1, 1, 1, None, 1), (2, 9, 1, 1, 1), (2, 1, None, 4, 1), (None, 1, 1, 1, 1)),
+        "fact_payments": frame("payment_key customer_key", (1, 1), (2, 3)),
+    }
+    assert {tuple(r) for r in quality.key_integrity(tables).collect()} == {
+        ("fact_orders", "customer_key", 4, 0, 1),
+        ("fact_orders", "product_key", 4, 1, 0),
+        ("fact_orders", "employee_key", 4, 1, 1),
+        ("fact_orders", "date_key", 4, 0, 0),
+        ("fact_payments", "customer_key", 2, 0, 1),
+        ("dim_employee", "office_key", 3, 1, 1),
+        ("fact_orders", "fact_order_key", 4, 1, 2),
+        ("fact_payments", "payment_key", 2, 0, 0),
+    }
+
+
+def test_schema_report_names_every_departure(spark):
+    declared = {"offices": RAW_SCHEMAS["offices"]}
+    found = spark.createDataFrame([], "OFFICECODE string, city long, extra_one int")
+    got = {(r[1], r[4]): r[2:4] for r in validation.schema_rows({"offices": found}, declared)}
+    others = {(c, "missing"): ("string", None) for c in RAW_SCHEMAS["offices"].names if c not in ("officecode", "city")}
+    assert got == others | {("officecode", "ok"): ("string", "string"), ("city", "type_mismatch"): ("string", "bigint"), ("extra_one", "extra"): (None, "int")}
+
+
+def test_dimension_upsert_keeps_keys(spark, scratch):
+    schema = T.StructType.fromDDL("customer_key bigint, customerNumber bigint, city string")
+    load = lambda *rows: {tuple(r) for r in merge_dimension(spark, scratch, spark.createDataFrame(list(rows), "customerNumber bigint, city string"), "customerNumber", "customer_key", schema).collect()}
+    assert load((30, "Oslo"), (10, "Rome")) == {(1, 10, "Rome"), (2, 30, "Oslo")}
+    later = {(1, 10, "Rome"), (2, 30, "Bergen"), (3, 5, "Lima"), (4, 20, None)}
+    assert load((20, None), (5, "Lima"), (30, "Bergen")) == later
+    assert load((20, None), (5, "Lima"), (30, "Bergen")) == later
+
+
+def test_refresh_replaces_only_the_dates_of_a_batch(spark, scratch):
+    schema, path = WAREHOUSE_SCHEMAS["fact_orders"], f"{scratch}/fact_orders"
+    fact = lambda *rows: spark.createDataFrame([tuple({"fact_order_key": k, "order_date": d}.get(c) for c in schema.names) for k, d in rows], schema)
+    first, second, third = (dt.date(2024, 12, d) for d in (1, 2, 3))
+    stored = lambda df: {(r.fact_order_key, r.order_date) for r in df.collect()}
+    write_fact_orders(spark, fact((1, first), (2, second), (3, second), (4, None)), path)
+    want = {(1, first), (5, second), (6, third), (4, None)}
+    assert stored(refresh_fact_orders(spark, fact((5, second), (6, third)), path)) == want
+    assert stored(refresh_fact_orders(spark, fact(), path)) == want
+
+
+def test_payment_totals_of_a_stream_in_parts(spark, scratch):
+    rows = [(1, "A", dt.date(2024, 1, 5), 10.0), (1, "A", dt.date(2024, 1, 5), 10.0), (2, "B", None, None), (None, "C", dt.date(2024, 1, 1), 5.0)]
+    later = [(1, "D", dt.date(2024, 1, 2), -2.5), (1, "A", dt.date(2024, 1, 5), 10.0)]
+    for i, part in enumerate((rows, later)):
+        spark.createDataFrame(part, RAW_SCHEMAS["payments"]).coalesce(1).write.parquet(f"{scratch}/in/part={i}")
+    query = streams.start_payment_totals(spark, f"{scratch}/in/*/*.parquet", f"{scratch}/out", f"{scratch}/progress", files_per_batch=1)
+    streams.run_to_end(query)
+    got = {tuple(r) for r in streams.read_latest(spark, f"{scratch}/out", streams.payments_totals_schema(), ["customerNumber"]).collect()}
+    assert got == {(1, 2, 7.5, dt.date(2024, 1, 5)), (2, 1, 0.0, None)}
+
+
+def test_late_shipments_are_told_by_their_lead_time(spark):
+    # made up for the test: orders promised within 3 days ship late, others don't
+    day = dt.date(2024, 3, 4)
+    after = lambda n: day + dt.timedelta(days=n)
+    shipped = [(i, 1, "Shipped", day, after(2 if i % 2 else 20), after(9)) for i in range(40)]
+    waiting = [(100, 1, " on hold", day, after(2), None), (101, 1, "In Process", day, after(20), None), (102, 1, "Cancelled", day, after(2), None)]
+    orders = spark.createDataFrame(shipped + waiting, "orderNumber long, customerNumber long, status string, order_date date, required_date date, shipped_date date")
+    lines = spark.createDataFrame([(i, 2, 5.0) for i in range(0, 102, 3)], "orderNumber long, quantityOrdered long, priceEach double")
+    got = {r.orderNumber: (r.predicted_late, r.late_probability) for r in models.late_shipment_scores(orders, lines).collect()}
+    assert {k: v[0] for k, v in got.items()} == {100: 1, 101: 0} and got[100][1] > 0.9 and got[101][1] < 0.1
