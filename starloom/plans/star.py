@@ -16,7 +16,7 @@ builder that is given the ``stored`` dimension keeps the keys found there.
 from __future__ import annotations
 
 import datetime as dt
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from starloom.operators.survivors import dedup_by_key, distinct_values
 from starloom.plans.cleaning import clean_table
 from starloom.sources.parquet import RAW_FILE, read_raw
 from starloom.sources.schemas import RAW_TABLES, WAREHOUSE_SCHEMAS
-from starloom.sources.storage import materialize
+from starloom.sources.storage import materialize, side_by_side
 
 # The load time used when a caller gives none (keeps runs repeatable).
 DEFAULT_LOADED_AT = dt.datetime(2025, 2, 1, 0, 0, 0)
@@ -211,27 +211,22 @@ class Star:
     def dim_date(self) -> DataFrame:
         return materialize(build_dim_date(self.clean["order_headers"]), "dim_date")
 
+    def _order_dimensions(self) -> list[DataFrame]:
+        """The dimensions of order lines, those still missing built at once."""
+        names = ("dim_customer", "dim_product", "dim_employee", "dim_date")
+        return side_by_side(self.clean["customers"].sparkSession, *[partial(getattr, self, name) for name in names])
+
     @cached_property
     def fact_rows(self) -> DataFrame:
         """Order-line fact rows with dimension keys, without the fact key."""
-        return fact_order_rows(
-            self.clean["order_headers"],
-            self.clean["order_details"],
-            self.dim_customer,
-            self.dim_product,
-            self.dim_employee,
-            self.dim_date,
-        )
+        return fact_order_rows(self.clean["order_headers"], self.clean["order_details"], *self._order_dimensions())
 
     @cached_property
     def fact_orders(self) -> DataFrame:
         return build_fact_orders(
             self.clean["order_headers"],
             self.clean["order_details"],
-            self.dim_customer,
-            self.dim_product,
-            self.dim_employee,
-            self.dim_date,
+            *self._order_dimensions(),
             self.loaded_at,
             self.line_sample,
         )

@@ -7,7 +7,7 @@
 2. Clean them.  Cleaned tables that feed several outputs are written once
    to the shared checkpoint folder, so a lost executor recomputes nothing.
 3. Count raw and cleaned tables in one query.
-4. Write the dimensions, then read them back: facts look keys up in the
+4. Write the dimensions, all at once, then read them back: facts look keys up in the
    stored copies, which cuts lineage and guarantees that every fact key
    refers to a written dimension row.
 5. Write the facts; ``fact_orders`` gets one folder per order date.
@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import partial
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -51,7 +52,7 @@ from starloom.plans.validation import require_raw_columns
 from starloom.sources.clustered import file_ranges, write_clustered
 from starloom.sources.parquet import RAW_FILE, read_raw_tables, read_table, write_partitioned, write_table
 from starloom.sources.schemas import PARTITION_COLUMNS, RAW_TABLES, WAREHOUSE_SCHEMAS, stored_schema
-from starloom.sources.storage import fresh_folder, materialize
+from starloom.sources.storage import fresh_folder, materialize, side_by_side
 
 CLEANED_STAGE_TABLES = (
     "customers",
@@ -111,18 +112,23 @@ def write_warehouse(
         write(name, df)
         return read_table(spark, table_path(warehouse_root, name), schemas[name])
 
-    dim_customer = write_dimension("dim_customer", build_dim_customer(clean["customers"], stored.get("dim_customer")))
-    dim_product = write_dimension("dim_product", build_dim_product(clean["products"], clean["product_lines"], stored.get("dim_product")))
-    dim_office = write_dimension("dim_office", build_dim_office(clean["offices"], stored.get("dim_office")))
-    dim_employee = write_dimension("dim_employee", build_dim_employee(clean["employees"], dim_office, stored.get("dim_employee")))
-    dim_date = write_dimension("dim_date", build_dim_date(clean["order_headers"], stored.get("dim_date")))
-    write(
-        "fact_orders",
-        build_fact_orders(
-            clean["order_headers"], clean["order_details"], dim_customer, dim_product, dim_employee, dim_date, loaded_at
-        ),
+    def write_employees() -> DataFrame:
+        dim_office = write_dimension("dim_office", build_dim_office(clean["offices"], stored.get("dim_office")))
+        return write_dimension("dim_employee", build_dim_employee(clean["employees"], dim_office, stored.get("dim_employee")))
+
+    dim_customer, dim_product, dim_employee, dim_date = side_by_side(
+        spark,
+        lambda: write_dimension("dim_customer", build_dim_customer(clean["customers"], stored.get("dim_customer"))),
+        lambda: write_dimension("dim_product", build_dim_product(clean["products"], clean["product_lines"], stored.get("dim_product"))),
+        write_employees,
+        lambda: write_dimension("dim_date", build_dim_date(clean["order_headers"], stored.get("dim_date"))),
+    )
+    lines = clean["order_headers"], clean["order_details"]
+    side_by_side(
+        spark,
+        lambda: write("fact_orders", build_fact_orders(*lines, dim_customer, dim_product, dim_employee, dim_date, loaded_at)),
+        lambda: write("fact_payments", build_fact_payments(clean["payments"], dim_customer, loaded_at)),
     )
-    write("fact_payments", build_fact_payments(clean["payments"], dim_customer, loaded_at))
     return modelled, schemas
 
 
@@ -141,7 +147,8 @@ def load_warehouse(
     Keys of ``stored`` dimensions stay as they are.
     """
     require_raw_columns(raw)
-    clean = {t: materialize(df, f"clean-{t}") for t, df in clean_all(raw).items()}
+    cleaned = clean_all(raw)
+    clean = dict(zip(cleaned, side_by_side(spark, *[partial(materialize, df, f"clean-{t}") for t, df in cleaned.items()])))
     stages = {t: clean[t] for t in CLEANED_STAGE_TABLES}
     stages["products"] = enrich_products(clean["products"], clean["product_lines"])
     rows = audit_stages({"raw": raw, "cleaned": stages})

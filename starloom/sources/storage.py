@@ -11,8 +11,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 
 def is_single_machine(master: str) -> bool:
@@ -50,6 +53,16 @@ def materialize(df, purpose: str):
     return spark.read.schema(df.schema).parquet(path)
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable) -> list:
+    """Run jobs that don't wait for each other at the same time, and return
+    their results in order.  Small tables leave most of a cluster idle when
+    they are written one after another.  The first job to fail raises."""
+    shared_root(spark)  # set once, before several jobs ask for it
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in running]
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to ``path`` to its end."""
     mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from starloom.sources.storage import is_single_machine, shared_root
+from starloom.sources.storage import is_single_machine, shared_root, side_by_side
 
 
 def test_single_machine():
@@ -19,3 +19,10 @@ def test_a_cluster_needs_a_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, getConf=lambda: conf, master="yarn")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf=conf))
+
+
+def test_jobs_side_by_side(spark):
+    assert side_by_side(spark, *[spark.range(n).count for n in (3, 0, 5)]) == [3, 0, 5]
+    assert side_by_side(spark) == []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: spark.range(2).count(), lambda: 1 // 0)
