@@ -98,6 +98,16 @@ class CountFilter:
             step += 1
         return out
 
+    def holds(self, codes: np.ndarray) -> np.ndarray:
+        """Whether each code may be in the filter; true for all that are."""
+        if not self.segments:
+            return np.zeros(len(codes), bool)
+        start, found = mixed(codes) % np.uint64(self.segments) * np.uint64(SEGMENT_BITS), np.ones(len(codes), bool)
+        for probe in range(PROBES):
+            at = start + self.places(codes, self.floor, probe)
+            found &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return found
+
 
 def build_filter(counts: DataFrame, steps: dict[int, int], most_bytes: int, bits_per_key: int = 10) -> CountFilter:
     """Fill a filter from ``code`` and ``n``; ``steps`` has the number of
@@ -107,7 +117,13 @@ def build_filter(counts: DataFrame, steps: dict[int, int], most_bytes: int, bits
     keys = lambda floor: sum(n * (s - floor + 1) for s, n in steps.items() if s >= floor)
     while keys(floor) * bits_per_key > most_bytes * 8:
         floor += 1
-    segments = -(-keys(floor) * bits_per_key // SEGMENT_BITS)
+    keyed = counts.select("code", step_of(F.col("n")).alias("step")).where(F.col("step") >= floor)
+    return fill_filter(keyed, floor, -(-keys(floor) * bits_per_key // SEGMENT_BITS))
+
+
+def fill_filter(keyed: DataFrame, floor: int, segments: int) -> CountFilter:
+    """A filter of ``segments`` segments with every ``code`` of ``keyed`` at
+    each step from ``floor`` to its own."""
     if not segments:
         return CountFilter(np.zeros(0, np.uint8), floor)
 
@@ -129,7 +145,6 @@ def build_filter(counts: DataFrame, steps: dict[int, int], most_bytes: int, bits
             segment = mixed(batch.column(0).to_numpy().view(np.uint64)) % np.uint64(segments)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(segment.astype(np.int64))], ["code", "step", "segment"])
 
-    keyed = counts.select("code", step_of(F.col("n")).alias("step")).where(F.col("step") >= floor)
     dealt = keyed.mapInArrow(place, "code bigint, step int, segment bigint").repartition(segments, "segment")
     bits = np.zeros((segments, SEGMENT_BITS // 8), np.uint8)
     for row in dealt.mapInArrow(fill, "segment bigint, bits binary").toLocalIterator():
