@@ -57,6 +57,13 @@ def test_preview_is_in_order(spark, root):
     assert rows == [(k[0], k[2]) for k, n in SALES.items() for _ in range(n)]
 
 
+def test_preview_joins_few_rows_in_full_width(spark, root):
+    preview = notebook.preview_rows(spark, root, 3)
+    assert [(r.ordernumber, r.productcode) for r in preview.collect()] == [(1, "A")] * 3
+    plan = preview._jdf.queryExecution().optimizedPlan().toString()
+    assert "ordernumber" in plan and "= 1)" in plan  # only order 1 is read in full width
+
+
 def test_reporting_chain(spark, root):
     rows = {tuple(r) for r in employee_reporting_chain(spark, root).collect()}
     assert {(r[0], r[1], r[2]) for r in rows} >= {(2, 1, 1), (3, 2, 1), (3, 1, 2)}
