@@ -17,7 +17,7 @@ from starloom.plans.star import DEFAULT_LOADED_AT, build_dim_office, enrich_prod
 from starloom.plans.warehouse import table_path
 from starloom.sources import parquet
 from starloom.sources.schemas import RAW_TABLES, WAREHOUSE_SCHEMAS
-from starloom.sources.storage import fresh_folder
+from starloom.sources.storage import fresh_folder, materialize
 
 
 def _raw(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -66,12 +66,12 @@ def sink_partitioned_overwrite(spark: SparkSession, root: str) -> DataFrame:
     month (dynamic overwrite); the table is read back whole."""
     star = model_star(spark, root)
     path = table_path(fresh_folder(spark, "sink"), "fact_orders")
-    fact = star.fact_orders
-    parquet.write_partitioned(fact, path, ["order_date"], "static")
+    parquet.write_partitioned(star.fact_orders, path, ["order_date"], "static")
+    fact = parquet.read_table(spark, path, WAREHOUSE_SCHEMAS["fact_orders"])  # built once, then read
     first = fact.agg(F.min("order_date")).first()[0]
     if first is not None:
         month = fact.where((F.year("order_date") == first.year) & (F.month("order_date") == first.month))
-        parquet.write_partitioned(month, path, ["order_date"], "dynamic")
+        parquet.write_partitioned(materialize(month, "month"), path, ["order_date"], "dynamic")
     return parquet.read_table(spark, path, WAREHOUSE_SCHEMAS["fact_orders"])
 
 

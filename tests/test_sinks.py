@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from starloom.plans import steps
 from starloom.sources.parquet import land_raw, read_raw, read_table, write_partitioned, write_table
 from starloom.sources.schemas import RAW_SCHEMAS, parse_schema
 
@@ -93,3 +94,11 @@ def test_rep_number_cast(spark):
     df = spark.createDataFrame([(7.0,), (7.9,), (float("nan"),), (None,), (-2.5,)], "x double")
     got = [r["x"] for r in cast_columns(df, {"x": "bigint"}).collect()]
     assert got == [7, 7, None, None, -2]
+
+
+def test_month_is_rewritten_from_the_stored_table(spark, sf001, monkeypatch):
+    sources, write = [], steps.parquet.write_partitioned
+    monkeypatch.setattr(steps.parquet, "write_partitioned", lambda df, *rest: (sources.append(df.inputFiles()), write(df, *rest)))
+    rows = steps.sink_partitioned_overwrite(spark, sf001)
+    assert rows.count() == rows.select("fact_order_key").distinct().count() > 0
+    assert len(sources) == 2 and not any("order_details" in file for file in sources[1])
