@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.plans.cleaning import SPECS, cleaned_columns
-from starloom.plans.star import fact_order_rows, read_clean, build_star
+from starloom.plans.star import build_star, keyed_headers, keyed_lines, read_clean
 from starloom.sources.parquet import RAW_FILE, raw_path
 from starloom.sources.schemas import RAW_SCHEMAS, WAREHOUSE_SCHEMAS
 from starloom.sources.storage import fresh_folder, materialize
@@ -124,12 +124,11 @@ def run_to_end(query: StreamingQuery) -> None:
 def fact_line_stream(lines: DataFrame, static_clean: dict[str, DataFrame]) -> DataFrame:
     """Cleaned streaming lines joined to static headers and dimensions,
     as the order-line fact defines (without the fact key).  Headers are
-    cleaned and stored once, when the stream starts."""
+    cleaned, given their keys and stored once, when the stream starts."""
     headers = materialize(static_clean["order_headers"], "order-headers")
     star = build_star({**static_clean, "order_headers": headers})
-    return fact_order_rows(
-        headers, lines, star.dim_customer, star.dim_product, star.dim_employee, star.dim_date
-    ).select(*FACT_STREAM_COLUMNS)
+    keyed = materialize(keyed_headers(headers, star.dim_customer, star.dim_employee, star.dim_date), "keyed-headers")
+    return keyed_lines(keyed, lines, star.dim_product).select(*FACT_STREAM_COLUMNS)
 
 
 def start_fact_stream(
