@@ -42,3 +42,9 @@ def test_top_products_limit_rows_per_line_before_the_shuffle(spark, sf01):
     plan = _final_plan(revenue.top_products_by_line(spark, sf01))
     # a partial and a final group limit: each task keeps only its top rows per line
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_lines_are_shuffled_once_to_be_cleaned_and_joined(spark, sf01):
+    clean = star.read_clean(spark, sf01)
+    plan = star.order_lines(clean["order_headers"], clean["order_details"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # headers and lines
