@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starloom.plans.history import credited_revenue, customer_snapshots, customer_versions, extract_changes
-from starloom.plans.incremental import merge_history, merge_warehouse
+from starloom.plans.incremental import merge_history, merge_warehouse, rows_that_stay
 from starloom.sources.parquet import read_raw
 from tests.test_golden import RAW, raw_frames
 
@@ -99,3 +99,13 @@ def test_extract_changes(spark):
         (loads[2], 4, "new", None),
         (loads[1], 5, "gone", None),
     }
+
+
+def test_stored_facts_are_not_moved_to_merge_few_orders(spark):
+    # Order 1 has two dates, 3 has none; only 2 shares a date with the increment and is not in it.
+    rows = lambda *found: spark.createDataFrame(found, "orderNumber long, order_date date, quantity_ordered long")
+    day, other = D("2024-01-01"), D("2024-01-02")
+    stored = rows((1, day, 1), (1, other, 2), (2, day, 3), (2, day, 3), (3, None, 4), (4, None, 5))
+    kept = rows_that_stay(stored, rows((1, day, 7), (3, None, 8)))
+    assert sorted(map(tuple, kept.collect())) == [(2, day, 3), (2, day, 3), (4, None, 5)]
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
