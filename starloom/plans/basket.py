@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.star import model_star
+from starloom.sources.storage import materialize
 
 MIN_ORDERS = 3
 
@@ -16,17 +17,18 @@ def product_pairs(fact: DataFrame, dim_product: DataFrame, min_orders: int = MIN
 
     A pair can only reach ``min_orders`` if each of its products does, so
     baskets are first pruned to products in at least that many orders
-    (the Apriori property); only the surviving items are paired.
+    (the Apriori property); only the surviving items are paired.  A basket
+    is one sorted list, paired within its row, so no task sorts pairs.
     """
-    baskets = fact.join(dim_product.select("product_key", "productCode"), "product_key").select(
-        "orderNumber", "productCode"
-    ).distinct()
+    found = fact.join(dim_product.select("product_key", "productCode"), "product_key")
+    baskets = materialize(found.select("orderNumber", "productCode").distinct(), "baskets")
     orders = baskets.select("orderNumber").distinct().count()
     frequent = baskets.groupBy("productCode").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
     pruned = baskets.join(frequent.select("productCode"), "productCode", "left_semi")
-    a = pruned.select("orderNumber", F.col("productCode").alias("product_a"))
-    b = pruned.select("orderNumber", F.col("productCode").alias("product_b"))
-    pairs = a.join(b, "orderNumber").where(F.col("product_a") < F.col("product_b"))
+    items = pruned.where("orderNumber is not null").groupBy("orderNumber").agg(F.array_sort(F.collect_list("productCode")).alias("items"))
+    firsts = items.select("items", F.posexplode("items").alias("place", "product_a"))
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    pairs = firsts.select("product_a", F.explode(later).alias("product_b"))
     counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     return counted.where(F.col("orders_together") >= min_orders).select(
         "product_a", "product_b", "orders_together", (F.col("orders_together") / F.lit(max(orders, 1))).alias("support")

@@ -156,3 +156,11 @@ def test_late_shipments_are_told_by_their_lead_time(spark):
     lines = spark.createDataFrame([(i, 2, 5.0) for i in range(0, 102, 3)], "orderNumber long, quantityOrdered long, priceEach double")
     got = {r.orderNumber: (r.predicted_late, r.late_probability) for r in models.late_shipment_scores(orders, lines).collect()}
     assert {k: v[0] for k, v in got.items()} == {100: 1, 101: 0} and got[100][1] > 0.9 and got[101][1] < 0.1
+
+
+def test_baskets_are_paired_within_their_row(spark):
+    fact = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (2, 2)], "orderNumber long, product_key long")
+    pairs = basket.product_pairs(fact, products(spark), 2)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") == 1  # only the one that drops rare products
+    assert [r.orders_together for r in pairs.collect()] == [2]
