@@ -5,10 +5,10 @@ of the delivery after the one that brought its first line: if a number between
 1 and its highest line number is missing then, an alert is appended.
 
 The job runs once a delivery is complete and takes what is new; deliveries that
-came while it was down are taken together.  Lines by order are kept in the
-stream's state, so a run reads new files only.  Orders still to be judged go
-from run to run in a table.  Each run writes folders of its own, so one that was
-stopped and is repeated leaves the same alerts.
+came while it was down are taken together.  Orders still to be judged go from
+run to run with their lines, in a table; of orders judged before, a run reads the
+numbers only.  Nothing is kept in executors' memory.  Each run writes folders of
+its own, so one that was stopped and is repeated leaves the same alerts.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINES = "ordernumber bigint, orderlinenumber bigint, batchnumber bigint"
-HELD = "ordernumber bigint, first bigint, lines array<struct<batch: bigint, number: bigint>>"
+HELD = "ordernumber bigint, first bigint, lines array<struct<batch: bigint, number: bigint>>, last bigint, run int"
 ALERTS = "ordernumber bigint, alert_batch bigint, missing_lines bigint"
 
 
@@ -33,27 +33,22 @@ def missing_lines(orders: DataFrame) -> DataFrame:
 
 def run_missing_line_alerts(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
     """Take all new deliveries in ``source`` and append alerts under ``out``."""
-    def latest(orders: DataFrame) -> int:
-        return orders.agg(F.max(F.array_max("lines.batch"))).first()[0] or 0
-
-    def judge(touched: DataFrame, batch: int) -> None:
-        folder = lambda name, i: f"{out}/{name}/run={i}"
-        stored = lambda name, i: spark.read.schema(HELD).parquet(folder(name, i))
-        touched.write.mode("overwrite").parquet(folder("touched", batch))
-        now, before = stored("touched", batch), 0
-        waiting = now
-        if batch:
-            before = latest(stored("touched", batch - 1))
-            waiting = now.where(F.col("first") >= before)  # others were judged
-            waiting = waiting.union(stored("waiting", batch - 1).join(now, "ordernumber", "left_anti"))
-        last = max(latest(now), before)
-        waiting.where(F.col("first") == last).write.mode("overwrite").parquet(folder("waiting", batch))
-        missing_lines(waiting.where(F.col("first") < last)).write.mode("overwrite").parquet(folder("alerts", batch))
+    def judge(new: DataFrame, run: int) -> None:
+        held = spark.read.schema(HELD)
+        past = held.parquet(f"{out}/held").where(F.col("run") < run) if run else spark.createDataFrame([], HELD)
+        before = past.agg(F.max("last")).first()[0] or 0  # the last delivery of earlier runs
+        last = max(new.agg(F.max("batchnumber")).first()[0] or 0, before)
+        lines = new.select("ordernumber", F.struct(F.col("batchnumber").alias("batch"), F.col("orderlinenumber").alias("number")).alias("line"))
+        lines = lines.join(past.where("first < last").select("ordernumber"), "ordernumber", "left_anti")
+        waiting = past.where((F.col("run") == run - 1) & (F.col("first") == F.col("last")))
+        lines = lines.union(waiting.select("ordernumber", F.explode("lines")))
+        orders = lines.groupBy("ordernumber").agg(F.min("line.batch").alias("first"), F.collect_set("line").alias("lines"))
+        orders.withColumn("last", F.lit(last).cast("bigint")).write.mode("overwrite").parquet(f"{out}/held/run={run}")
+        ready = held.parquet(f"{out}/held").where((F.col("run") == run) & (F.col("first") >= before) & (F.col("first") < last))
+        missing_lines(ready).write.mode("overwrite").parquet(f"{out}/alerts/run={run}")
 
     lines = spark.readStream.schema(LINES).parquet(source).where("ordernumber is not null and orderlinenumber is not null")
-    line = F.struct(F.col("batchnumber").alias("batch"), F.col("orderlinenumber").alias("number"))
-    held = lines.groupBy("ordernumber").agg(F.min("batchnumber").alias("first"), F.collect_set(line).alias("lines"))
-    query = held.writeStream.outputMode("update").foreachBatch(judge).option("checkpointLocation", checkpoint)
+    query = lines.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint)
     query.trigger(availableNow=True).start().awaitTermination()
 
 

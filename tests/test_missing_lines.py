@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -29,4 +30,5 @@ def test_alerts(spark, scratch, runs):
             spark.createDataFrame(part, LINES).write.parquet(f"{scratch}/feed/{i}")
         run_missing_line_alerts(spark, f"{scratch}/feed/*/*.parquet", f"{scratch}/out", f"{scratch}/progress")
     got = [tuple(r) for r in read_alerts(spark, f"{scratch}/out").collect()]
+    assert not os.path.exists(f"{scratch}/progress/state")  # lines of the past stay out of memory
     assert len(want) > 5 and len(got) == len(want) and set(got) == want
