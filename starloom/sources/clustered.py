@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.sources.storage import materialize
+
 BITS = 8
 
 
@@ -46,14 +48,21 @@ def with_position(rows: DataFrame, columns: Sequence[str], position: str) -> Dat
     valued = rows.withColumns({v: F.col(c).cast("double") for v, c in zip(values, columns)})
     placed = Bucketizer(splitsArray=splits, inputCols=values, outputCols=places, handleInvalid="keep").transform(valued)
     spread = {p: F.get(F.lit([0, *sorted(e.values()), 2**BITS - 1]), F.col(p).cast("int")) for p, e in zip(places, ends)}
-    return placed.withColumns(spread).withColumn(position, along_curve(*map(F.col, places))).drop(*values, *places)
+    # the curve is followed once for each cell of the square, not for each row
+    cell, side = f"{position}_cell", 2**BITS
+    cells = rows.sparkSession.range(side * side).select(
+        F.col("id").cast("int").alias(cell), along_curve((F.col("id") / side).cast("int"), F.col("id") % side).alias(position)
+    )
+    located = placed.withColumns(spread).withColumn(cell, (F.col(places[0]) * side + F.col(places[1])).cast("int"))
+    return located.join(F.broadcast(cells), cell, "left").drop(cell, *values, *places)
 
 
 def write_clustered(rows: DataFrame, path: str, columns: Sequence[str], files: int = 64) -> None:
     """Replace the table at ``path`` by ``rows`` in about ``files`` files of
     like size, clustered by two ``columns``.  A value that very many rows
-    share is spread over several files, by the other column first."""
-    placed = with_position(rows, columns, "_position")
+    share is spread over several files, by the other column first.  ``rows``
+    are stored first, since quantiles, ranges and files each read them."""
+    placed = with_position(materialize(rows, "to-cluster"), columns, "_position")
     ranges = placed.repartitionByRange(files, "_position", F.xxhash64(*rows.columns))
     ranges.sortWithinPartitions("_position", *columns).drop("_position").write.mode("overwrite").parquet(path)
 

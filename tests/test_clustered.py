@@ -38,3 +38,15 @@ def test_no_rows_and_only_nulls(spark, scratch):
         rows = spark.createDataFrame(data, "a long, b double")
         clustered.write_clustered(rows, scratch, ["a", "b"])
         assert spark.read.schema(rows.schema).parquet(scratch).where(F.col("b") > 0).count() == len(data)
+
+
+def test_rows_are_computed_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def number(i):
+        seen.add(1)
+        return i % 10
+
+    rows = spark.range(1000).select("id", F.udf(number, "long")("id").alias("a"))
+    clustered.write_clustered(rows, scratch, ["id", "a"])
+    assert seen.value == 1000 and spark.read.parquet(scratch).count() == 1000
