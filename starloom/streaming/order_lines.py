@@ -6,16 +6,17 @@ sinks that are idempotent per batch id (a replayed batch rewrites the same
 folder with the same rows), which together give exactly-once output after
 a restart.
 
-State: dropping repeated lines "across the whole stream, late lines
-included" needs every distinct line in state, so it grows with the
-number of distinct lines.  On a cluster, run these queries with the
-RocksDB state store provider so that state lives on local disk rather
-than in executor memory.
+Order lines are dropped if they came before, anywhere in the stream.  The
+lines that came are kept as a table in the checkpoint folder, not in the
+stream's state, which would hold every line of the past in the executors'
+memory.  A batch reads from it only the orders that it has lines of, in one
+scan; so take large batches where the past is long.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,15 +61,15 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return reader.parquet(stream_source_path(path))
 
 
-def clean_stream(raw: DataFrame, table: str) -> DataFrame:
+def clean_stream(raw: DataFrame, table: str, once: bool = True) -> DataFrame:
     """Streaming form of the cleaning step: a row equal in every column
-    to an earlier row (anywhere in the stream) is dropped, then rows
-    missing a required key."""
+    to an earlier row (anywhere in the stream) is dropped, unless ``once`` is
+    false, then rows missing a required key."""
     spec = SPECS[table]
     out = raw.withColumnsRenamed({k: v for k, v in spec.renames.items() if k in raw.columns})
     if spec.casts:
         out = out.withColumns({c: F.col(c).try_cast(t) for c, t in spec.casts.items()})
-    out = out.dropDuplicates()
+    out = out.dropDuplicates() if once else out
     for c in spec.required:
         out = out.where(F.col(c).isNotNull())
     derived = {new: F.col(src) for new, src in spec.copies.items()}
@@ -97,9 +98,10 @@ def changelog_sink(out: str):
     return append_sink(out)
 
 
-def read_appended(spark: SparkSession, out: str, schema) -> DataFrame:
+def read_appended(spark: SparkSession, out: str, schema, keep_batch: bool = False) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(full).parquet(out).drop("batch_id")
+    rows = spark.read.schema(full).parquet(out)
+    return rows if keep_batch else rows.drop("batch_id")
 
 
 def read_latest(spark: SparkSession, out: str, schema, keys: list[str]) -> DataFrame:
@@ -121,24 +123,68 @@ def run_to_end(query: StreamingQuery) -> None:
 # ------------------------------------------------------------------ order lines
 
 
-def fact_line_stream(lines: DataFrame, static_clean: dict[str, DataFrame]) -> DataFrame:
-    """Cleaned streaming lines joined to static headers and dimensions,
+def new_rows(rows: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """Distinct ``rows`` that equal no ``earlier`` row.  Only rows with a
+    ``key`` found in both are compared; few should share one.  These keys are
+    stored first, so that Spark knows whether they are few: then it picks the
+    earlier rows in place instead of moving them all."""
+    keys = rows.select(F.col(key).alias("_key")).distinct()
+    shared = earlier.select(key).distinct().join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    shared = materialize(shared.withColumnRenamed(key, "_key"), "shared-keys")
+    again = earlier.join(shared, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    both = rows.withColumn("_came", F.lit(False)).unionByName(again.withColumn("_came", F.lit(True)))
+    found = both.repartition(key).groupBy(*rows.columns).agg(F.max("_came").alias("_came"))
+    return found.where(~F.col("_came")).drop("_came")
+
+
+def each_once(spark: SparkSession, checkpoint: str, key: str, sink: Callable[[DataFrame, int], None]):
+    """foreachBatch sink that passes on to ``sink`` only rows that did not
+    come before.  What came is kept by batch in the ``checkpoint`` folder; a
+    replayed batch is compared with the batches before it, so it passes on
+    the same rows."""
+    came = f"{checkpoint}/came"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{came}/batch_id={batch_id}")
+        stored = read_appended(spark, came, batch.schema, keep_batch=True)
+        rows, earlier = (stored.where(part).drop("batch_id") for part in (F.col("batch_id") == batch_id, F.col("batch_id") < batch_id))
+        sink(new_rows(rows, earlier, key), batch_id)
+
+    return write
+
+
+def fact_lines(static_clean: dict[str, DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins cleaned lines to static headers and dimensions,
     as the order-line fact defines (without the fact key).  Headers are
     cleaned, given their keys and stored once, when the stream starts."""
-    headers = materialize(static_clean["order_headers"], "order-headers")
+    columns = ["orderNumber", "customerNumber", "order_date", "required_date", "shipped_date"]
+    headers = materialize(static_clean["order_headers"].select(*columns), "order-headers")
     star = build_star({**static_clean, "order_headers": headers})
     keyed = materialize(keyed_headers(headers, star.dim_customer, star.dim_employee, star.dim_date), "keyed-headers")
-    return keyed_lines(keyed, lines, star.dim_product).select(*FACT_STREAM_COLUMNS)
+    return lambda lines: keyed_lines(keyed, lines, star.dim_product).select(*FACT_STREAM_COLUMNS)
+
+
+def start_line_stream(
+    spark: SparkSession, raw_root: str, checkpoint: str, files_per_batch: int | None, source: str | None, sink: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Pass the fact rows of each batch's new order lines to ``sink``."""
+    facts = fact_lines(read_clean(spark, raw_root))
+    src = source or raw_path(raw_root, "order_details", RAW_FILE)
+    lines = clean_stream(read_stream(spark, src, "order_details", files_per_batch), "order_details", once=False)
+    write = each_once(spark, checkpoint, "orderNumber", lambda new, batch_id: sink(facts(new), batch_id))
+    return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
+
+
+def by_order_date(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("order_date").agg(
+        F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("revenue"), F.count(F.lit(1)).alias("order_lines")
+    )
 
 
 def start_fact_stream(
     spark: SparkSession, raw_root: str, out: str, checkpoint: str, files_per_batch: int | None = None, source: str | None = None
 ) -> StreamingQuery:
-    static = read_clean(spark, raw_root)
-    src = source or raw_path(raw_root, "order_details", RAW_FILE)
-    lines = clean_stream(read_stream(spark, src, "order_details", files_per_batch), "order_details")
-    facts = fact_line_stream(lines, static)
-    return facts.writeStream.foreachBatch(append_sink(out)).option("checkpointLocation", checkpoint).start()
+    return start_line_stream(spark, raw_root, checkpoint, files_per_batch, source, append_sink(out))
 
 
 FACT_STREAM_SCHEMA = T.StructType([WAREHOUSE_SCHEMAS["fact_orders"][c] for c in FACT_STREAM_COLUMNS])
@@ -154,18 +200,10 @@ def stream_fact_order_lines(spark: SparkSession, raw_root: str) -> DataFrame:
 def start_daily_revenue(
     spark: SparkSession, raw_root: str, out: str, checkpoint: str, files_per_batch: int | None = None, source: str | None = None
 ) -> StreamingQuery:
-    static = read_clean(spark, raw_root)
-    src = source or raw_path(raw_root, "order_details", RAW_FILE)
-    lines = clean_stream(read_stream(spark, src, "order_details", files_per_batch), "order_details")
-    facts = fact_line_stream(lines, static)
-    daily = facts.groupBy("order_date").agg(
-        F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("revenue"), F.count(F.lit(1)).alias("order_lines")
-    )
-    return (
-        daily.writeStream.outputMode("update")
-        .foreachBatch(changelog_sink(out))
-        .option("checkpointLocation", checkpoint)
-        .start()
+    """Append what each batch adds to the revenue and lines of order dates."""
+    append = append_sink(out)
+    return start_line_stream(
+        spark, raw_root, checkpoint, files_per_batch, source, lambda facts, batch_id: append(by_order_date(facts), batch_id)
     )
 
 
@@ -180,7 +218,9 @@ def daily_revenue_schema():
 
 
 def read_daily_revenue(spark: SparkSession, out: str) -> DataFrame:
-    return read_latest(spark, out, daily_revenue_schema(), ["order_date"])
+    """Revenue and lines per order date, summed over all batches."""
+    rows = read_appended(spark, out, daily_revenue_schema())
+    return rows.groupBy("order_date").agg(F.sum("revenue").alias("revenue"), F.sum("order_lines").alias("order_lines"))
 
 
 def stream_daily_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -194,7 +234,8 @@ def start_dedup_lines(
     spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     raw = read_stream(spark, source, "order_details", files_per_batch)
-    return raw.dropDuplicates().writeStream.foreachBatch(append_sink(out)).option("checkpointLocation", checkpoint).start()
+    write = each_once(spark, checkpoint, "ordernumber", append_sink(out))
+    return raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
 
 
 def stream_dedup_order_lines(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -264,10 +305,6 @@ def start_late_routing(
     restart with the checkpoint).  Late lines go to ``<out>/late``; the
     rest update ``<out>/daily``.
     """
-    static = read_clean(spark, raw_root)
-    src = source or raw_path(raw_root, "order_details", RAW_FILE)
-    lines = clean_stream(read_stream(spark, src, "order_details", files_per_batch), "order_details")
-    facts = fact_line_stream(lines, static)
     daily_out, late_out, marks = f"{out}/daily", f"{out}/late", f"{out}/watermark"
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -286,16 +323,14 @@ def start_late_routing(
                 "watermark", F.lit(watermark).cast("date")
             ).write.mode("overwrite").parquet(f"{late_out}/batch_id={batch_id}")
             on_time = tagged.where(~F.col("_late"))
-            on_time.groupBy("order_date").agg(
-                F.coalesce(F.sum("sales_amount"), F.lit(0.0)).alias("revenue"), F.count(F.lit(1)).alias("order_lines")
-            ).write.mode("overwrite").parquet(f"{daily_out}/batch_id={batch_id}")
+            by_order_date(on_time).write.mode("overwrite").parquet(f"{daily_out}/batch_id={batch_id}")
             on_time.agg(F.max("order_date").alias("max_order_date")).write.mode("overwrite").parquet(
                 f"{marks}/batch_id={batch_id}"
             )
         finally:
             tagged.unpersist()
 
-    return facts.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint).start()
+    return start_line_stream(spark, raw_root, checkpoint, files_per_batch, source, route)
 
 
 def read_late_lines(spark: SparkSession, out: str, fact_schema) -> DataFrame:
@@ -305,5 +340,4 @@ def read_late_lines(spark: SparkSession, out: str, fact_schema) -> DataFrame:
 
 def read_on_time_daily(spark: SparkSession, out: str) -> DataFrame:
     """Per order date, the on-time lines summed over all batches."""
-    rows = read_appended(spark, f"{out}/daily", daily_revenue_schema())
-    return rows.groupBy("order_date").agg(F.sum("revenue").alias("revenue"), F.sum("order_lines").alias("order_lines"))
+    return read_daily_revenue(spark, f"{out}/daily")

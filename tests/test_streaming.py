@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from starloom.plans.star import model_star
@@ -30,3 +32,16 @@ def test_stream_dedup_keeps_each_distinct_line_once(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/order_details.parquet")
     assert out.count() == raw.distinct().count()
     assert out.exceptAll(raw.distinct()).count() == 0
+
+
+def test_lines_that_came_before_are_dropped_without_state(spark, scratch):
+    kinds = "ordernumber long, productcode string, quantityordered long, priceeach double, orderlinenumber long"
+    a, b, c, none = (1, "P", 2, 1.5, 1), (1, "P", 2, None, 2), (2, "Q", 1, 3.0, 1), (None, "P", 1, 1.0, None)
+    out, checkpoint = f"{scratch}/out", f"{scratch}/checkpoint"
+    for i, rows in enumerate(([a, a, b, none], [b, c, none], [c, a, (1, "P", 3, 1.5, 1)])):
+        spark.createDataFrame(rows, kinds).write.parquet(f"{scratch}/lines/{i}")
+        streams.run_to_end(streams.start_dedup_lines(spark, f"{scratch}/lines/*/*.parquet", out, checkpoint))
+    got = spark.read.parquet(out)
+    assert sorted(map(str, got.drop("batch_id").collect())) == sorted(map(str, spark.createDataFrame([a, b, c, none, (1, "P", 3, 1.5, 1)], kinds).collect()))
+    assert got.where("batch_id = 0").count() == 3 and got.where("batch_id = 1").count() == 1
+    assert not os.path.exists(f"{checkpoint}/state")
