@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starloom.plans.history import credited_revenue, customer_snapshots, customer_versions, extract_changes
-from starloom.plans.incremental import merge_history, merge_warehouse, rows_that_stay
-from starloom.sources.parquet import read_raw
+from starloom.plans.incremental import merge_fact_increment, merge_history, merge_warehouse, rows_that_stay
+from starloom.sources.parquet import read_raw, read_table
 from tests.test_golden import RAW, raw_frames
 
 D = dt.date.fromisoformat
@@ -109,3 +109,18 @@ def test_stored_facts_are_not_moved_to_merge_few_orders(spark):
     kept = rows_that_stay(stored, rows((1, day, 7), (3, None, 8)))
     assert sorted(map(tuple, kept.collect())) == [(2, day, 3), (2, day, 3), (4, None, 5)]
     assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merge_reads_only_date_folders_near_the_increment(spark, scratch):
+    # Order 2 has a line twice; order 4 has no date.
+    kinds = "orderNumber long, quantity_ordered long, order_date date"
+    rows = lambda *found: spark.createDataFrame(found, kinds)
+    old, day, new = D("2023-12-31"), D("2024-01-01"), D("2024-01-02")
+    first, later = rows((1, 1, old), (2, 2, day), (2, 2, day), (None, 3, day), (4, 4, None)), rows((2, 5, day), (5, 6, new))
+    for increment in (first, later, later, rows()):
+        merge_fact_increment(spark, increment, f"{scratch}/fact", first.schema)
+    stored = read_table(spark, f"{scratch}/fact", first.schema)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rows((1, 1, old), (2, 5, day), (None, 3, day), (4, 4, None), (5, 6, new)).collect()))
+    plan = rows_that_stay(stored, later)._jdf.queryExecution().executedPlan().toString()
+    scan = next(x for x in plan.splitlines() if "PartitionFilters: [" in x and "quantity_ordered" in x)
+    assert ">= 2024-01-01" in scan
