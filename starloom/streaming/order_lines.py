@@ -10,7 +10,8 @@ Order lines are dropped if they came before, anywhere in the stream.  The
 lines that came are kept as a table in the checkpoint folder, not in the
 stream's state, which would hold every line of the past in the executors'
 memory.  A batch reads from it only the orders that it has lines of, in one
-scan; so take large batches where the past is long.
+scan; so take large batches where the past is long.  Which orders these are
+is looked up in a shorter table of the order numbers of each batch.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from starloom.plans.cleaning import SPECS, cleaned_columns
 from starloom.plans.star import build_star, keyed_headers, keyed_lines, read_clean
 from starloom.sources.parquet import RAW_FILE, raw_path
 from starloom.sources.schemas import RAW_SCHEMAS, WAREHOUSE_SCHEMAS
-from starloom.sources.storage import fresh_folder, materialize
+from starloom.sources.storage import fresh_folder, is_complete, materialize
 
 FACT_STREAM_COLUMNS = [
     "orderNumber",
@@ -123,32 +124,46 @@ def run_to_end(query: StreamingQuery) -> None:
 # ------------------------------------------------------------------ order lines
 
 
-def new_rows(rows: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
-    """Distinct ``rows`` that equal no ``earlier`` row.  Only rows with a
-    ``key`` found in both are compared; few should share one.  These keys are
-    stored first, so that Spark knows whether they are few: then it picks the
-    earlier rows in place instead of moving them all."""
-    keys = rows.select(F.col(key).alias("_key")).distinct()
-    shared = earlier.select(key).distinct().join(keys, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
-    shared = materialize(shared.withColumnRenamed(key, "_key"), "shared-keys")
+def new_rows(rows: DataFrame, earlier: DataFrame, shared: DataFrame, key: str) -> DataFrame:
+    """Distinct ``rows`` that equal no ``earlier`` row.  Only rows whose ``key``
+    is among the ``shared`` ones, found in both, are compared; few should be.
+    Store these keys first, so that Spark knows whether they are few: then it
+    picks the earlier rows in place instead of moving them all."""
     again = earlier.join(shared, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
     both = rows.withColumn("_came", F.lit(False)).unionByName(again.withColumn("_came", F.lit(True)))
     found = both.repartition(key).groupBy(*rows.columns).agg(F.max("_came").alias("_came"))
     return found.where(~F.col("_came")).drop("_came")
 
 
+def list_keys(stored: DataFrame, key: str, path: str, batch_id: int) -> DataFrame:
+    """List the distinct keys of a batch of the ``stored`` rows at ``path``, and
+    return the list of all batches.  A missing list is made for all of them."""
+    spark = stored.sparkSession
+    if is_complete(spark, path):
+        stored.where(F.col("batch_id") == batch_id).select(key).distinct().write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    else:
+        stored.select(key, "batch_id").distinct().write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    return read_appended(spark, path, T.StructType([stored.schema[key]]), keep_batch=True)
+
+
 def each_once(spark: SparkSession, checkpoint: str, key: str, sink: Callable[[DataFrame, int], None]):
     """foreachBatch sink that passes on to ``sink`` only rows that did not
     come before.  What came is kept by batch in the ``checkpoint`` folder; a
     replayed batch is compared with the batches before it, so it passes on
-    the same rows."""
-    came = f"{checkpoint}/came"
+    the same rows.  A list of each batch's keys tells which of them came
+    before, and from which batch on earlier rows need to be read."""
+    came, keys = f"{checkpoint}/came", f"{checkpoint}/came-keys"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{came}/batch_id={batch_id}")
         stored = read_appended(spark, came, batch.schema, keep_batch=True)
-        rows, earlier = (stored.where(part).drop("batch_id") for part in (F.col("batch_id") == batch_id, F.col("batch_id") < batch_id))
-        sink(new_rows(rows, earlier, key), batch_id)
+        now, before = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
+        listed = list_keys(stored, key, keys, batch_id).withColumnRenamed(key, "_key")
+        own = listed.where(now).select(F.col("_key").alias("_own"))
+        shared = materialize(listed.where(before).join(own, F.col("_key").eqNullSafe(F.col("_own")), "left_semi"), "shared-keys")
+        first = shared.agg(F.min("batch_id")).first()[0]
+        earlier = stored.where(before & (F.col("batch_id") >= F.lit(first)))
+        sink(new_rows(stored.where(now).drop("batch_id"), earlier.drop("batch_id"), shared, key), batch_id)
 
     return write
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -45,3 +46,26 @@ def test_lines_that_came_before_are_dropped_without_state(spark, scratch):
     assert sorted(map(str, got.drop("batch_id").collect())) == sorted(map(str, spark.createDataFrame([a, b, c, none, (1, "P", 3, 1.5, 1)], kinds).collect()))
     assert got.where("batch_id = 0").count() == 3 and got.where("batch_id = 1").count() == 1
     assert not os.path.exists(f"{checkpoint}/state")
+
+
+def test_only_batches_that_share_an_order_are_read_again(spark, scratch):
+    # Order 2 comes in two batches; order 3 has a line twice.  The checkpoint of the second run has lost its list of keys.
+    kinds = "ordernumber long, orderlinenumber long"
+    batches = [[(1, 1), (None, 1)], [(2, 1)], [(2, 1), (2, 2), (3, 1), (3, 1)], [(4, 1)], [(None, 1), (None, None), (1, 1)]]
+    want = [(set(), [(1, 1), (None, 1)]), (set(), [(2, 1)]), ({"1"}, [(2, 2), (3, 1)]), (set(), [(4, 1)]), ({"0"}, [(None, None)])]
+    passed = []
+
+    def sink(new, batch_id):
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        passed.append((batch_id, set(re.findall(r"batch_id#\d+L? >= (\d+)", plan)), sorted(map(str, new.collect()))))
+
+    for lost in (False, True):
+        passed.clear()
+        for k, rows in enumerate(batches):
+            for _ in range(2):  # the second time, the batch is replayed
+                write = streams.each_once(spark, f"{scratch}/{lost}", "ordernumber", sink)
+                write(spark.createDataFrame(rows, kinds), k)
+            if lost and k == 1:
+                os.rename(f"{scratch}/{lost}/came-keys", f"{scratch}/lost")
+        shown = lambda rows: sorted(map(str, spark.createDataFrame(list(rows), kinds).collect()))
+        assert passed == [(k, first, shown(rows)) for k, (first, rows) in enumerate(want) for _ in range(2)]
