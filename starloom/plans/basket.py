product_pairs_in_orders: spread baskets by the pairs they give

Symptom: Tasks that pair baskets can run out of memory and spill, as a short list of products unfolds into many pairs.
Evidence: On the sf0.1 tables, 4 tasks read 51,076 lists and made 1,641,336 pairs, holding up to 50 MB each; Spark sized these tasks by the 5 MB of lists.
Fix: The number of pairs is worked out from the basket sizes, and baskets are dealt to as many tasks as keep each near 500,000 pairs.
Effect: at 1 GB of input CPU 1875 -> 1345 s, shuffle 7.28 -> 8.42 GB, spill 2.55 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 66 -> 12 s, peak JVM execution memory of a task 1309 -> 1170 MB; at 6 GB of input CPU 10804 -> 7950 s, shuffle 55.89 -> 63.62 GB, spill 23.71 -> 5.23 GB, read 10.51 -> 10.51 GB, longest task 74 -> 57 s, peak JVM execution memory of a task 2852 -> 2015 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from starloom.plans.star import model_star
 from starloom.sources.storage import materialize
 
 MIN_ORDERS = 3
+PAIRS_PER_TASK = 500_000
 
 
 def product_pairs(fact: DataFrame, dim_product: DataFrame, min_orders: int = MIN_ORDERS) -> DataFrame:
@@ -18,14 +21,19 @@ def product_pairs(fact: DataFrame, dim_product: DataFrame, min_orders: int = MIN
     A pair can only reach ``min_orders`` if each of its products does, so
     baskets are first pruned to products in at least that many orders
     (the Apriori property); only the surviving items are paired.  A basket
-    is one sorted list, paired within its row, so no task sorts pairs.
+    is one sorted list, paired within its row, so no task sorts pairs.  Lists
+    are far smaller than their pairs, so baskets are spread by the number of
+    pairs that they give: each task counts few enough to hold in memory.
     """
     found = fact.join(dim_product.select("product_key", "productCode"), "product_key")
     baskets = materialize(found.select("orderNumber", "productCode").distinct(), "baskets")
-    orders = baskets.select("orderNumber").distinct().count()
+    sizes = baskets.groupBy("orderNumber").agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    orders, expected = sizes.agg(F.count(F.lit(1)), F.sum(F.when(F.col("orderNumber").isNotNull(), F.col("_n") * (F.col("_n") - 1) / 2))).first()
+    tasks = max(min(orders, math.ceil((expected or 0) / PAIRS_PER_TASK)), baskets.sparkSession.sparkContext.defaultParallelism)
     frequent = baskets.groupBy("productCode").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
     pruned = baskets.join(frequent.select("productCode"), "productCode", "left_semi")
-    items = pruned.where("orderNumber is not null").groupBy("orderNumber").agg(F.array_sort(F.collect_list("productCode")).alias("items"))
+    spread = pruned.where("orderNumber is not null").repartition(tasks, "orderNumber")
+    items = spread.groupBy("orderNumber").agg(F.array_sort(F.collect_list("productCode")).alias("items"))
     firsts = items.select("items", F.posexplode("items").alias("place", "product_a"))
     later = F.slice("items", F.col("place") + 2, F.size("items"))
     pairs = firsts.select("product_a", F.explode(later).alias("product_b"))

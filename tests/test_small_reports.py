@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,3 +165,13 @@ def test_baskets_are_paired_within_their_row(spark):
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Join") == 1  # only the one that drops rare products
     assert [r.orders_together for r in pairs.collect()] == [2]
+
+
+def test_baskets_are_spread_by_their_pairs(spark, monkeypatch):
+    # 20 orders with three pairs each, one line twice; lines without an order give no pairs, but count as one order.
+    monkeypatch.setattr(basket, "PAIRS_PER_TASK", 5)
+    rows = [(o, p) for o in range(20) for p in (1, 2, 3, 3)] + [(None, 1), (None, 2), (None, 3)]
+    pairs = basket.product_pairs(spark.createDataFrame(rows, "orderNumber long, product_key long"), products(spark), 3)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(orderNumber#\d+L, 12\), REPARTITION_BY_NUM", plan)
+    assert {tuple(r) for r in pairs.collect()} == {(a, b, 20, 20 / 21) for a, b in ("AB", "AC", "BC")}
